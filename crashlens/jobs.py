@@ -368,3 +368,101 @@ def promotion_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     registry.write_table(registry.registry_after(reg, saved), spark, "model_registry")
     return saved
 
+
+
+# -------------------------------------------------------------------- models
+
+
+def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.modeling import training_report
+
+    return training_report(spark, data_dir, "logistic_regression")
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.modeling import training_report
+
+    return training_report(spark, data_dir, "random_forest")
+
+
+def train_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.modeling import training_report
+
+    return training_report(spark, data_dir, "boosted_trees")
+
+
+def train_mlp(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.modeling import training_report
+
+    return training_report(spark, data_dir, "mlp")
+
+
+def tune_severity_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.modeling import tune_all
+
+    return tune_all(spark, data_dir)
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.modeling import feature_importance as importance
+
+    return importance(spark, data_dir)
+
+
+# ------------------------------------------------------------------- scoring
+
+
+def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.scoring import validate_requests as validate
+
+    return validate(read_table(spark, data_dir, "score_requests"))
+
+
+def apply_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.modeling import saved_lookup
+    from crashlens.plans.scoring import apply_encoders as encode
+    from crashlens.plans.scoring import validate_requests as validate
+
+    valid = validate(read_table(spark, data_dir, "score_requests")).where(F.col("valid"))
+    return encode(valid, saved_lookup(spark, Preparation(spark, data_dir)))
+
+
+def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every request with the saved boosted-tree model; predictions are written to a table."""
+    from crashlens.plans.scoring import score_requests, serving_model
+    from crashlens.sources.workspace import new_attempt, work_path
+
+    model, lookup, _ = serving_model(spark, data_dir)
+    out = new_attempt(work_path(spark, "predictions", "batch"))
+    score_requests(read_table(spark, data_dir, "score_requests"), model, lookup).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.streaming.scoring import run_scoring_stream
+
+    return run_scoring_stream(spark, data_dir)
+
+
+def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.scoring import save_reload_check
+
+    return save_reload_check(spark, data_dir)
+
+
+def road_risk_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.streaming.roads import run_road_stream
+
+    return run_road_stream(spark, data_dir)
+
+
+def severe_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.baseline import baseline_report
+
+    return baseline_report(spark, data_dir)
+
+
+def grouped_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.baseline import grouped_importance as grouped
+
+    return grouped(spark, data_dir)

@@ -88,3 +88,18 @@ __all__ = [
     "table_path",
     "write_csv",
 ]
+
+
+def read_table_stream(spark: SparkSession, data_dir: str, name: str, schema, max_files_per_trigger: int = 1):
+    """A file stream over a table stored either as a folder of files or as one file.
+
+    New files arriving in the folder are picked up in arrival order, at most
+    ``max_files_per_trigger`` per micro-batch.
+    """
+    from crashlens.sources.workspace import is_directory
+
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", path.rsplit("/", 1)[-1]).parquet(data_dir)

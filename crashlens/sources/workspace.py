@@ -96,3 +96,8 @@ def stage(
             writer = writer.partitionBy(*partition_by)
         writer.parquet(found)
     return spark.read.parquet(found)
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
