@@ -113,3 +113,48 @@ def per_class_f1(pred: DataFrame, classes: list[int], run: str = "run_id", actua
     aggs += [F.coalesce(F.max(F.when(F.col("label") == str(k), F.col("f1"))), F.lit(0.0)).alias(f"f1_severity_{k}")
              for k in classes]
     return rep.groupBy(run).agg(*aggs)
+
+
+# Reference SQL (DuckDB): zero-filled confusion counts per run over classes 1-4.
+CONFUSION_MATRIX_SQL = r"""
+WITH grid AS (SELECT r.run_id, a.actual, p.predicted
+              FROM (SELECT DISTINCT run_id FROM test_predictions) r,
+                   (SELECT unnest([1, 2, 3, 4]) AS actual) a, (SELECT unnest([1, 2, 3, 4]) AS predicted) p),
+     c AS (SELECT run_id, Severity AS actual, predicted_severity AS predicted, count(*) AS n
+           FROM test_predictions GROUP BY ALL)
+SELECT g.run_id, g.actual, g.predicted, coalesce(c.n, 0) AS count
+FROM grid g LEFT JOIN c USING (run_id, actual, predicted)
+"""
+
+# Reference SQL (DuckDB): severe-versus-mild scores per run.
+BINARY_METRICS_SQL = r"""
+WITH c AS (
+  SELECT run_id, count(*) AS rows,
+         count(*) FILTER (WHERE Severity >= 3 AND predicted_severity >= 3) AS tp,
+         count(*) FILTER (WHERE Severity < 3 AND predicted_severity >= 3) AS fp,
+         count(*) FILTER (WHERE Severity >= 3 AND predicted_severity < 3) AS fn,
+         count(*) FILTER (WHERE Severity < 3 AND predicted_severity < 3) AS tn
+  FROM test_predictions GROUP BY run_id
+), r AS (
+  SELECT *, coalesce(tp / nullif(tp + fp, 0), 0.0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0.0) AS recall
+  FROM c
+)
+SELECT run_id, rows, (tp + tn) / rows AS accuracy, precision, recall,
+       coalesce(2 * precision * recall / nullif(precision + recall, 0), 0.0) AS f1, tp, fp, fn, tn
+FROM r
+"""
+
+# Reference SQL (DuckDB): exact ROC AUC per run by pair counting over distinct scores.
+ROC_AUC_SQL = r"""
+WITH s AS (
+  SELECT run_id, prob_severe, count(*) FILTER (WHERE Severity >= 3) AS p, count(*) FILTER (WHERE Severity < 3) AS n
+  FROM test_predictions GROUP BY run_id, prob_severe
+), c AS (
+  SELECT *, coalesce(sum(n) OVER (PARTITION BY run_id ORDER BY prob_severe
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS nb
+  FROM s
+)
+SELECT run_id, sum(p) AS positives, sum(n) AS negatives,
+       CASE WHEN sum(p) > 0 AND sum(n) > 0 THEN sum(p * (nb + 0.5 * n)) / (sum(p) * sum(n)) END AS roc_auc
+FROM c GROUP BY run_id
+"""

@@ -181,3 +181,30 @@ def profile_extract(raw: DataFrame, fields: list[str] = PROFILE_FIELDS) -> DataF
         day_name(ts).alias("Weekday"),
         F.coalesce(F.col("Severity") >= 3, F.lit(False)).alias("Severe"),
     )
+
+
+# Reference SQL (DuckDB): incidents per state and class 1-4, each id once.
+STATE_SEVERITY_CROSSTAB_SQL = r"""
+WITH rows AS (SELECT DISTINCT ON (ID) ID, State, Severity FROM accidents
+              WHERE State IS NOT NULL AND Severity IS NOT NULL)
+SELECT State, count(*) FILTER (WHERE Severity = 1) AS severity_1, count(*) FILTER (WHERE Severity = 2) AS severity_2,
+       count(*) FILTER (WHERE Severity = 3) AS severity_3, count(*) FILTER (WHERE Severity = 4) AS severity_4,
+       count(*) FILTER (WHERE Severity BETWEEN 1 AND 4) AS total
+FROM rows GROUP BY State
+"""
+
+# Reference SQL (DuckDB): the dashboard's headline figures.
+DASHBOARD_OVERVIEW_SQL = r"""
+WITH rows AS (
+  SELECT DISTINCT ON (ID) *,
+    CASE WHEN regexp_full_match(Start_Time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?')
+              AND substr(Start_Time, 12, 2) < '24' THEN TRY_CAST(Start_Time AS TIMESTAMP) END AS ts
+  FROM accidents
+)
+SELECT count(*) AS rows, CAST(min(ts) AS DATE) AS first_day, CAST(max(ts) AS DATE) AS last_day,
+       avg(CASE WHEN Severity >= 3 THEN 1.0 ELSE 0.0 END) AS severe_share,
+       count(*) FILTER (WHERE Wind_Chill_F IS NULL OR isnan(Wind_Chill_F) OR Pressure_in IS NULL OR isnan(Pressure_in)
+                        OR Visibility_mi IS NULL OR isnan(Visibility_mi) OR Precipitation_in IS NULL
+                        OR isnan(Precipitation_in) OR Weather_Condition IS NULL) AS weather_missing_rows
+FROM rows
+"""

@@ -326,3 +326,28 @@ def impute_values(df: DataFrame, key: str = "ID") -> DataFrame:
         .join(modes, "column", "left")
         .select("column", "kind", "num_value", "text_value")
     )
+
+
+# Reference SQL (DuckDB): incidents per severity class and their share.
+CLASS_DISTRIBUTION_SQL = r"""
+WITH rows AS (SELECT DISTINCT ON (ID) ID, Severity FROM accidents WHERE Severity IS NOT NULL)
+SELECT Severity, count(*) AS incidents, 100.0 * count(*) / sum(count(*)) OVER () AS pct FROM rows GROUP BY Severity
+"""
+
+# Reference SQL (DuckDB): earliest and latest valid start and whole days between.
+DATE_RANGE_SQL = r"""
+WITH t AS (
+  SELECT CASE WHEN regexp_full_match(Start_Time, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}(\.\d+)?')
+              AND substr(Start_Time, 12, 2) < '24' THEN TRY_CAST(Start_Time AS TIMESTAMP) END AS ts
+  FROM accidents
+)
+SELECT min(ts) AS first_start, max(ts) AS last_start,
+       CAST(floor(epoch_us(max(ts)) / 86400000000.0 - epoch_us(min(ts)) / 86400000000.0) AS BIGINT) AS span_days
+FROM t
+"""
+
+# Reference SQL (DuckDB): distinct states in code-point order.
+DISTINCT_STATES_SQL = r"""
+SELECT CAST(row_number() OVER (ORDER BY State) AS INTEGER) AS position, State
+FROM (SELECT DISTINCT State FROM accidents WHERE State IS NOT NULL)
+"""

@@ -111,3 +111,16 @@ def _all_runs(spark: SparkSession) -> list[str]:
     from crashlens.sources.workspace import glob_paths
 
     return [p.rsplit("/", 1)[0] for p in glob_paths(spark, work_path(spark, "tracking", "runs", "*", "_SUCCESS"))]
+
+
+# Reference SQL (DuckDB): runs of the severity experiment ranked by logged weighted F1.
+RUN_LEADERBOARD_SQL = r"""
+WITH r AS (
+  SELECT run_id, run_name, status, model_path, started_at,
+         CASE WHEN isnan(metrics['weighted_f1']) THEN NULL ELSE metrics['weighted_f1'] END AS weighted_f1
+  FROM model_runs WHERE experiment = 'accident-severity-models'
+)
+SELECT CAST(row_number() OVER (ORDER BY weighted_f1 DESC NULLS LAST, started_at ASC NULLS LAST, run_id) AS INTEGER)
+       AS rank, run_id, run_name, status, weighted_f1, model_path
+FROM r
+"""

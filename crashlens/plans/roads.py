@@ -130,3 +130,46 @@ def export_ranked(roads: DataFrame, path: str, metric: str = "Weighted_Danger")
 
 def new_export_path(spark: SparkSession) -> str:
     return new_attempt(work_path(spark, "exports", "roads"))
+
+
+# Reference SQL (DuckDB) for the road table over the ``accidents`` table, used to test ``aggregate_roads``.
+ROAD_RISK_SQL = r"""
+WITH rows AS (
+  SELECT DISTINCT ON (ID) ID,
+    regexp_replace(Street, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS Street,
+    regexp_replace(State, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS State,
+    Start_Lat, Start_Lng, Severity
+  FROM accidents
+  WHERE Street IS NOT NULL AND State IS NOT NULL AND Severity IS NOT NULL
+    AND Start_Lat IS NOT NULL AND Start_Lng IS NOT NULL AND NOT isnan(Start_Lat) AND NOT isnan(Start_Lng)
+), roads AS (
+  SELECT Street, State, count(*) AS Accident_Count, avg(Start_Lat) AS Start_Lat, avg(Start_Lng) AS Start_Lng,
+         avg(CASE WHEN Severity >= 3 THEN 1 ELSE 0 END) AS Severe_Rate, avg(Severity) AS Avg_Severity
+  FROM rows WHERE Street <> '' AND State <> '' GROUP BY Street, State
+)
+SELECT Street || ', ' || State AS Road_Label, Street, State, Accident_Count, Start_Lat, Start_Lng, Severe_Rate,
+       Avg_Severity, Severe_Rate * ln(1 + Accident_Count) AS Weighted_Danger
+FROM roads
+"""
+
+# Reference SQL (DuckDB): the ten most dangerous roads with at least ten accidents.
+TOP_ROADS_SQL = r"""
+WITH rows AS (
+  SELECT DISTINCT ON (ID) ID,
+    regexp_replace(Street, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS Street,
+    regexp_replace(State, '^[\t\n\x0B\f\r\x{85}\p{Z}]+|[\t\n\x0B\f\r\x{85}\p{Z}]+$', '', 'g') AS State,
+    Start_Lat, Start_Lng, Severity
+  FROM accidents
+  WHERE Street IS NOT NULL AND State IS NOT NULL AND Severity IS NOT NULL
+    AND Start_Lat IS NOT NULL AND Start_Lng IS NOT NULL AND NOT isnan(Start_Lat) AND NOT isnan(Start_Lng)
+), roads AS (
+  SELECT Street || ', ' || State AS Road_Label, Street, State, count(*) AS Accident_Count,
+         avg(CASE WHEN Severity >= 3 THEN 1 ELSE 0 END) AS Severe_Rate, avg(Severity) AS Avg_Severity
+  FROM rows WHERE Street <> '' AND State <> '' GROUP BY Street, State
+), scored AS (
+  SELECT *, Severe_Rate * ln(1 + Accident_Count) AS Weighted_Danger FROM roads WHERE Accident_Count >= 10
+)
+SELECT CAST(row_number() OVER (ORDER BY Weighted_Danger DESC, Road_Label, Street, State) AS INTEGER) AS rank,
+       Road_Label, State, Accident_Count, Severe_Rate, Avg_Severity, Weighted_Danger
+FROM scored ORDER BY rank LIMIT 10
+"""
