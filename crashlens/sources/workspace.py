@@ -28,7 +28,9 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([shared_root(spark), "crashlens", *parts])
+    """A path under the shared folder; ``spark.crashlens.namespace`` separates independent workloads."""
+    namespace = spark.conf.get("spark.crashlens.namespace", "default")
+    return "/".join([shared_root(spark), "crashlens", namespace, *parts])
 
 
 def _hadoop_path(spark: SparkSession, path: str):
