@@ -68,7 +68,7 @@ def _usable(vector: Column) -> Column:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, queries: Column, k: int = 20, centroids: int = 32, enough: int = 4000, sample_rows: int = 16_384,
+    vectors: DataFrame, queries: Column, k: int = 20, centroids: int = 64, visit: float = 0.45, sample_rows: int = 16_384,
     block_rows: int = 16_384, id_column: str = "vec_id", vector_column: str = "embedding",
 ) -> DataFrame:
     """The ``k`` rows of largest inner product for each row that ``queries`` selects, nearest first.
@@ -76,7 +76,8 @@ def nearest_neighbours(
     Columns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``; ties go to the
     smaller id, and a query isn't its own neighbour. The centroids are fitted on
     about ``sample_rows`` vectors, and every vector is indexed. Each query looks at
-    cells that hold ``enough`` different vectors. Null ids, and vectors that are null,
+    the best cells that together hold the share ``visit`` of all different vectors;
+    vectors in clear clusters need a far smaller share than evenly spread ones. Null ids, and vectors that are null,
     zero or not finite throughout, take no part; neither do those of another length
     than most. Repeated ids are kept as they are, but for a query's own.
     """
@@ -109,6 +110,7 @@ def nearest_neighbours(
     # Neighbouring cells share a block; a cell with more rows than a block holds is spread over several.
     block_of = (np.cumsum(copies) - copies) // block_rows
     spread = np.maximum(1, -(-copies // block_rows))
+    enough = int(np.ceil(visit * sizes.sum()))
     index = spark.sparkContext.broadcast((MultiIndex(*halves, sizes), block_of, spread))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -141,14 +143,20 @@ def nearest_neighbours(
         out = []
         if len(entries) and len(asked):
             v, ids, cell = np.stack(entries["v"]), entries["id"].to_numpy(), entries["cell"].to_numpy()
-            for query, q, cells in zip(asked["query_id"], asked["q"], asked["cells"]):
-                own = np.flatnonzero(np.isin(cell, cells) & (ids != query))
-                rough = v[own] @ q
-                if len(own) > k:  # a margin for rounding; the exact products decide
-                    own = own[rough >= np.partition(rough, -k)[-k] - 1e-9 * max(1.0, np.abs(rough).max())]
-                score = (v[own] * q).sum(axis=1)
-                best = np.lexsort((ids[own], -score))[:k]
-                out.append(pd.DataFrame({"query_id": query, "vec_id": ids[own][best], "score": score[best]}))
+            for first in range(0, len(asked), 128):
+                part = asked.iloc[first : first + 128]
+                rough = np.stack(part["q"]) @ v.T
+                for products, query, q, cells in zip(rough, part["query_id"], part["q"], part["cells"]):
+                    visited = np.zeros(cell.max() + 1, bool)
+                    visited[cells] = True
+                    products[~visited[cell] | (ids == query)] = -np.inf
+                    # A margin for rounding; the exact products decide.
+                    least = np.partition(products, -k)[-k] if len(products) > k else -np.inf
+                    margin = 1e-9 * max(1.0, abs(least)) if least > -np.inf else 0.0
+                    own = np.flatnonzero((products > -np.inf) & (products >= least - margin))
+                    score = (v[own] * q).sum(axis=1)
+                    best = np.lexsort((ids[own], -score))[:k]
+                    out.append(pd.DataFrame({"query_id": query, "vec_id": ids[own][best], "score": score[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
     entries = indexed.mapInArrow(place, "block bigint, id bigint, v array<double>, cell int").groupBy("block")
