@@ -247,6 +247,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "d
     Rows with a null id are compared by their text alone: they go if any row with
     a null id and the same text is contaminated.
     """
-    keyed = docs.withColumn("_text_key", F.xxhash64("text", F.col(id_column)))
-    bad = match_benchmark(keyed, benchmark, id_column="_text_key", **options).filter("n_hit > 0").select("_text_key").distinct()
-    return keyed.join(bad, "_text_key", "left_anti").select(*docs.columns)
+    keyed = docs.withColumn("__text_key", F.xxhash64("text", F.col(id_column)))
+    bad = match_benchmark(keyed, benchmark, id_column="__text_key", **options).filter("n_hit > 0").select("__text_key").distinct()
+    return keyed.join(bad, "__text_key", "left_anti").select(*docs.columns)

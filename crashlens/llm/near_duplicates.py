@@ -204,9 +204,9 @@ def near_duplicate_classes(
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """One row of each class of ``docs``, that of the smallest id, with all columns; rows with null texts stay."""
     classes = near_duplicate_classes(docs, id_column=id_column, **options).filter("text_key IS NOT NULL")
-    first = classes.filter(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("_key"))
-    keyed = docs.withColumn("_key", F.md5("text"))
-    chosen = first.select(F.col("class_id").alias("_id"), F.lower("_key").alias("_chosen"))
-    same = keyed["_key"].eqNullSafe(chosen["_chosen"]) & keyed[id_column].eqNullSafe(chosen["_id"])
-    kept = keyed.join(chosen, (keyed["_key"] == chosen["_chosen"]) & same, "left_semi")
-    return kept.dropDuplicates([id_column, "_key"]).select(*docs.columns).unionByName(docs.filter("text IS NULL"))
+    first = classes.filter(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("__text_key"))
+    keyed = docs.withColumn("__text_key", F.md5("text"))
+    chosen = first.select(F.col("class_id").alias("__id"), F.lower("__text_key").alias("__chosen"))
+    same = keyed["__text_key"].eqNullSafe(chosen["__chosen"]) & keyed[id_column].eqNullSafe(chosen["__id"])
+    kept = keyed.join(chosen, (keyed["__text_key"] == chosen["__chosen"]) & same, "left_semi")
+    return kept.dropDuplicates([id_column, "__text_key"]).select(*docs.columns).unionByName(docs.filter("text IS NULL"))

@@ -19,11 +19,11 @@ _ROUNDS = 6
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<=\bAKIA)[A-Z0-9]{16}\b|(?<=\bpassword=)\S{6,64}+|(?<=\b(?:token|api_key|secret) = \")[^\"\s]{12,128}+",
-    "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?![\d-])",
+    "card": r"(?<!\d)(?<!\d[.-])\d(?:[ -]?\d){12,18}(?!-?\d)",
     "phone": r"(?<![\d(])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[ .-]\d{4}(?!\d)|(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "person_number": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
-    "address": r"(?<![\d.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d./])[0-3]?\d(?:\.[01]?\d\.|/[01]?\d/)(?:19|20)\d\d(?![\d./])",
+    "address": r"(?<!\d)(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
+    "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d./])[0-3]?\d(?:\.[01]?\d\.|/[01]?\d/)(?:19|20)\d\d(?![./]?\d)",
 }
 
 
@@ -176,10 +176,10 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text", count: str | N
     pattern = "|".join(PATTERNS.values())
     text = F.col(column)
     found = F.when(text.rlike(r"\d\d|@|password="), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    marked = docs.withColumn("_found", found).withColumn("_new", F.transform("_found", lambda v: pseudonym(key, v)))
-    glued = F.array_join(F.zip_with(F.split(text, pattern, -1), "_new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
-    changed = marked.withColumn(column, F.when(F.size("_found") > 0, glued).otherwise(text))
+    marked = docs.withColumn("__found", found).withColumn("__new", F.transform("__found", lambda v: pseudonym(key, v)))
+    glued = F.array_join(F.zip_with(F.split(text, pattern, -1), "__new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
+    changed = marked.withColumn(column, F.when(F.size("__found") > 0, glued).otherwise(text))
     if count:
-        replaced = F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda differs: differs)
+        replaced = F.filter(F.zip_with("__found", "__new", lambda a, b: a != b), lambda differs: differs)
         changed = changed.withColumn(count, F.greatest(F.size(replaced), F.lit(0)))
     return changed.select(*docs.columns, *([count] if count else []))

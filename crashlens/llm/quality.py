@@ -92,9 +92,8 @@ def train_quality(
     Their features, and no texts, reach the driver. With labels of one kind only,
     the model is the intercept alone.
     """
-    sample = training_texts(docs, labels, label, max_rows, id_column).select(
-        "text", (F.col(length) if length else F.lit(0)).cast("bigint").alias("length"), "y"
-    )
+    own = docs.select(id_column, "text", (F.col(length) if length else F.lit(0)).cast("bigint").alias("length"))
+    sample = training_texts(own, labels, label, max_rows, id_column).select("text", "length", "y")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
