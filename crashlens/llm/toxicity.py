@@ -98,12 +98,13 @@ def fit_logistic(text: np.ndarray, at: np.ndarray, values: np.ndarray, y: np.nda
 
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, label: str = "toxic", max_rows: int = 12_000, min_texts: int = 3, min_z: float = 3.0,
-    id_column: str = "doc_id",
+    min_ratio: float = 3.0, id_column: str = "doc_id",
 ) -> ToxicityModel:
     """Fit the classifier on about ``max_rows`` labelled texts outside the held-out part.
 
     An n-gram counts if at least ``min_texts`` toxic texts hold it and its shares in
-    toxic and other texts differ by ``min_z`` standard errors. Only the numbers of
+    toxic and other texts differ by ``min_z`` standard errors and by the factor
+    ``min_ratio``: the common ones, whose ratios say little, stay out. Only the numbers of
     such n-grams in each sampled text reach the driver. With labels of one kind
     only, the model is the intercept alone.
     """
@@ -121,11 +122,11 @@ def train_toxicity(
     misses[np.searchsorted(buckets, others["bucket"].to_numpy(np.int64))] = others["n"].to_numpy(np.int64)
     share = (hits + misses + 1) / (toxic + clean + 2)
     error = np.sqrt(share * (1 - share) * (1 / toxic + 1 / clean))
-    kept = np.abs(hits / toxic - misses / clean) >= min_z * error
-    buckets = buckets[kept]
+    ratios = np.log((hits + 1) / (toxic + 2) / ((misses + 1) / (clean + 2)))
+    kept = (np.abs(hits / toxic - misses / clean) >= min_z * error) & (np.abs(ratios) >= math.log(min_ratio))
+    buckets, ratios = buckets[kept], ratios[kept]
     if not len(buckets):
         return nothing
-    ratios = np.log((hits + 1) / (toxic + 2) / ((misses + 1) / (clean + 2)))[kept]
     sent = docs.sparkSession.sparkContext.broadcast(buckets)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
