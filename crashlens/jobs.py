@@ -17,6 +17,7 @@ from crashlens.plans import dashboard, eda, profiling, registry, reports, roads
 from crashlens.plans.prepare import Preparation
 from crashlens.plans.reports import ReportingExtract
 from crashlens.schema import SEVERITY_CLASSES
+from crashlens.sources.workspace import shared_root
 from crashlens.sources.tables import first_rows, read_accidents, read_table
 
 # ---------------------------------------------------------------- preparation
@@ -157,6 +158,14 @@ def signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.signal_ranking(feature_screen(spark, data_dir))
 
 
+def significance_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.significance_counts(feature_screen(spark, data_dir))
+
+
+def pca_variance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.pca_variance(profile_extract(spark, data_dir))
+
+
 def density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda.density_grid(read_accidents(spark, data_dir))
 
@@ -423,7 +432,9 @@ def apply_encoders(spark: SparkSession, data_dir: str) -> DataFrame:
     from crashlens.plans.scoring import apply_encoders as encode
     from crashlens.plans.scoring import validate_requests as validate
 
-    valid = validate(read_table(spark, data_dir, "score_requests")).where(F.col("valid"))
+    # Written first: filtering would otherwise copy the checks of all fields into one huge expression.
+    shared_root(spark)
+    valid = validate(read_table(spark, data_dir, "score_requests")).checkpoint().where(F.col("valid"))
     return encode(valid, saved_lookup(spark, Preparation(spark, data_dir)))
 
 

@@ -54,7 +54,7 @@ def stratified_sample(df: DataFrame, label: str, key: str, n: int, salt: str = "
     if n >= total:
         return df
     quotas = largest_remainder_quotas(counts, n)
-    return select_by_quota(df, label, key, quotas, salt).where("_selected").drop("_selected")
+    return select_by_quota(df, label, key, quotas, salt).where("_selected").select(*df.columns)
 
 
 def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.2, salt: str = "split",
@@ -64,7 +64,7 @@ def stratified_split(df: DataFrame, label: str, key: str, test_share: float = 0.
     total = sum(counts.values())
     quotas = largest_remainder_quotas(counts, math.ceil(test_share * total - 1e-9))
     flagged = select_by_quota(df, label, key, quotas, salt, "_test")
-    return flagged.withColumn("split", F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train"))).drop("_test")
+    return flagged.select(*df.columns, F.when(F.col("_test"), F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
 def fold_column(df: DataFrame, label: str, key: str, folds: int, salt: str = "fold") -> DataFrame:

@@ -42,7 +42,7 @@ from crashlens.operators.encoding import encode_columns, label_lookup, scaler_st
 from crashlens.operators.sampling import class_counts, fold_column, stratified_sample, stratified_split, upsample
 from crashlens.plans.prepare import Preparation
 from crashlens.plans.registry import log_run
-from crashlens.schema import MODEL_DROP_COLUMNS, MODEL_FEATURES, MODEL_TEXT_COLUMNS, SEVERITY_CLASSES
+from crashlens.schema import MODEL_FEATURES, MODEL_TEXT_COLUMNS, SEVERITY_CLASSES
 from crashlens.sources.tables import write_csv
 from crashlens.sources.workspace import latest_complete, new_attempt, path_exists, stage, work_path
 
@@ -70,7 +70,7 @@ def saved_lookup(spark: SparkSession, prep: Preparation) -> DataFrame:
 def model_rows(spark: SparkSession, prep: Preparation) -> DataFrame:
     """Encoded prepared rows: ``ID``, the 37 features in model order, ``Severity``."""
     def build():
-        feats = prep.features().drop(*[c for c in MODEL_DROP_COLUMNS if c != "ID"])
+        feats = prep.features()
         enc = encode_columns(feats, saved_lookup(spark, prep), MODEL_TEXT_COLUMNS)
         return enc.select("ID", *MODEL_FEATURES, "Severity")
 
@@ -120,8 +120,12 @@ LEARNERS = {
 }
 
 
-def _estimator(name: str, train: DataFrame, n_train: int):
-    """The pipeline and the parameter grid of a learner."""
+#: Rows that one task of a training round handles; small sets in few tasks spend less on scheduling.
+ROWS_PER_TASK = 25_000
+
+
+def _estimator(name: str, train: DataFrame, n_train: int, rounds: int = 200):
+    """The pipeline and the parameter grid of a learner; ``rounds`` of boosting."""
     if name == "logistic_regression":
         lr = LogisticRegression(family="multinomial", elasticNetParam=0.0, maxIter=500, standardization=False,
                                 weightCol="weight", labelCol="label")
@@ -136,16 +140,15 @@ def _estimator(name: str, train: DataFrame, n_train: int):
         labels = [f"n_estimators={t}, max_depth={d}" for t in (100, 200) for d in (10, 15)]
         return pipe, grid, labels
     if name == "boosted_trees":
-        gbt = GBTClassifier(maxIter=200, seed=42, labelCol="label")
+        gbt = GBTClassifier(maxIter=rounds, seed=42, labelCol="label")
         ovr = OneVsRest(classifier=gbt, weightCol="weight", labelCol="label", parallelism=4)
         pipe = Pipeline(stages=[_assembler(), ovr])
-        grid = []
-        labels = []
-        for rate in (0.05, 0.1):
-            for leaves, depth in ((31, 5), (63, 6)):
-                grid.append({ovr.classifier: GBTClassifier(maxIter=200, maxDepth=depth, stepSize=rate, seed=42,
-                                                           labelCol="label")})
-                labels.append(f"learning_rate={rate}, num_leaves={leaves} (max_depth={depth})")
+        # One-vs-rest passes its parameters on to the classifier, so the grid must name the classifier's own.
+        grid = ParamGridBuilder().addGrid(gbt.stepSize, [0.05, 0.1]).addGrid(gbt.maxDepth, [5, 6]).build()
+        labels = [
+            f"learning_rate={g[gbt.stepSize]}, num_leaves={ {5: 31, 6: 63}[g[gbt.maxDepth]] } (max_depth={g[gbt.maxDepth]})"
+            for g in grid
+        ]
         return pipe, grid, labels
     if name == "mlp":
         mlp = MultilayerPerceptronClassifier(layers=[len(MODEL_FEATURES), 128, 64, 4], maxIter=30, stepSize=0.001,
@@ -174,9 +177,14 @@ def _severe_score(pred: DataFrame, name: str) -> F.Column:
     return p[2] + p[3]
 
 
-def train_severity_model(spark: SparkSession, data_dir: str, name: str) -> dict:
-    """Sample, split, tune, refit, evaluate, save and log one learner; returns the result row as a dict."""
-    cfg = LEARNERS[name]
+def train_severity_model(
+    spark: SparkSession, data_dir: str, name: str, sample_rows: int | None = None, rounds: int = 200
+) -> dict:
+    """Sample, split, tune, refit, evaluate, save and log one learner; returns the result row as a dict.
+
+    ``sample_rows`` bounds the rows learned from (by default as ``LEARNERS`` says), ``rounds`` the boosting.
+    """
+    cfg = LEARNERS[name] | ({"sample": sample_rows} if sample_rows else {})
     prep = Preparation(spark, data_dir)
     rows = model_rows(spark, prep)
     sample = stratified_sample(rows, "Severity", "ID", cfg["sample"])
@@ -193,7 +201,9 @@ def train_severity_model(spark: SparkSession, data_dir: str, name: str) -> dict:
     else:
         fit_rows = train
     fit_rows = _with_weights(fit_rows, counts)
-    pipe, grid, labels = _estimator(name, fit_rows, n_train)
+    if name != "mlp":
+        fit_rows = fit_rows.repartition(1 + n_train // ROWS_PER_TASK, "ID")
+    pipe, grid, labels = _estimator(name, fit_rows, n_train, rounds)
     evaluator = MulticlassClassificationEvaluator(metricName="f1", labelCol="label")
     cv_score = None
     if cfg["folds"]:
@@ -212,7 +222,7 @@ def train_severity_model(spark: SparkSession, data_dir: str, name: str) -> dict:
     pred = model.transform(_with_weights(test, counts))
     pred = pred.select(
         "ID", "Severity", (F.col("prediction") + 1).cast("int").alias("predicted_severity"),
-        F.round(_severe_score(pred, name), 6).alias("prob_severe"),
+        _severe_score(pred, name).alias("prob_severe"),
     )
     model_path = new_attempt(work_path(spark, "models", name))
     save_model(spark, model, model_path, saved_lookup(spark, prep))

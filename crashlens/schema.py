@@ -99,14 +99,6 @@ WEATHER_PRESENCE_FIELDS = [
 ]
 
 # Columns removed before modelling: identifiers, raw times, free location text and redundant calendar parts.
-MODEL_DROP_COLUMNS = [
-    "ID", "Start_Time", "End_Time", "Weather_Timestamp",
-    "Street", "Zipcode", "Airport_Code", "City", "County",
-    "start_hour", "start_dayofweek", "start_month",
-    "is_morning_rush", "is_evening_rush",
-    "start_day", "start_minute",
-    "Civil_Twilight", "Nautical_Twilight", "Astronomical_Twilight",
-]
 
 # Text model features that are label-encoded, in model order.
 MODEL_TEXT_COLUMNS = ["Source", "State", "Timezone", "Wind_Direction", "Weather_Condition", "Sunrise_Sunset"]

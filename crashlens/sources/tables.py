@@ -26,6 +26,11 @@ def read_accidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMA).parquet(table_path(data_dir, "accidents"))
 
 
+def column_name(header: str) -> str:
+    """The table's column for a header of the feed, which puts units in brackets: ``Humidity(%)`` is ``Humidity_pct``."""
+    return header.strip().replace("(%)", "_pct").replace("(", "_").replace(")", "")
+
+
 def read_accidents_csv(spark: SparkSession, path: str) -> DataFrame:
     """The raw feed from header CSV files, bound by header name and typed with ``try_cast``.
 
@@ -42,11 +47,11 @@ def read_accidents_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("inferSchema", False)
         .csv(path)
     )
-    present = set(raw.columns)
+    present = {column_name(c): c for c in raw.columns}
     out = []
     for field in RAW_SCHEMA.fields:
         if field.name in present:
-            c = F.col(f"`{field.name}`")
+            c = F.col(f"`{present[field.name]}`")
             c = F.when(c.isin("", "NA", "N/A", "None", "nan", "NaN"), F.lit(None)).otherwise(c)
             if field.dataType.simpleString() != "string":
                 c = c.try_cast(field.dataType)
@@ -68,7 +73,7 @@ def first_rows(df: DataFrame, n: int) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Header CSV; a missing value is an empty field.
+    """Header CSV; a missing value is an empty field, and spaces at the edges of text stay.
 
     ``single_file`` gathers the rows into one file and is meant for small
     report tables only.
@@ -76,7 +81,7 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
     out = df.coalesce(1) if single_file else df
     out.write.mode("errorifexists").option("header", True).option("escape", '"').option("nullValue", "").option(
         "emptyValue", '""'
-    ).csv(path)
+    ).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
 
 
 __all__ = [
