@@ -201,13 +201,12 @@ def train_severity_model(
     else:
         fit_rows = train
     fit_rows = _with_weights(fit_rows, counts)
-    if name != "mlp":
-        fit_rows = fit_rows.repartition(1 + n_train // ROWS_PER_TASK, "ID")
     pipe, grid, labels = _estimator(name, fit_rows, n_train, rounds)
     evaluator = MulticlassClassificationEvaluator(metricName="f1", labelCol="label")
     cv_score = None
     if cfg["folds"]:
-        folded = fold_column(fit_rows, "Severity", "ID", cfg["folds"]).persist()
+        folded = fold_column(fit_rows, "Severity", "ID", cfg["folds"])
+        folded = folded.repartition(1 + n_train // ROWS_PER_TASK, "ID").persist()
         cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
                             numFolds=cfg["folds"], parallelism=4, seed=42)
         cv_model = cv.fit(folded)
