@@ -6,14 +6,14 @@ prepared rows, a stratified 80/20 split (test size rounded up), class weights
 weighted F1 over stratified folds, a refit on all training rows, and scores on
 the test rows. Labels 1-4 are modelled as 0-3.
 
-Learnt state is saved together: the fitted ``PipelineModel`` (whose first
-stages hold any scaling), the label-code lookup and the feature order. Runs
+Learnt state is saved together: the fitted model (a ``PipelineModel``, whose first
+stages hold any scaling, or the boosted trees), the label-code lookup and the feature order. Runs
 are logged to the run table with their parameters and metrics, and test-set
 predictions are written with the run id.
 
-Substitutions, where Spark's learners differ: boosted trees are one
-binary ``GBTClassifier`` per class (``OneVsRest``); leaf limits of 31 and 63
-map to depth limits 5 and 6; the neural network uses Spark's multilayer
+Boosted trees come from ``crashlens.operators.boosting``: hundreds of rounds take
+Spark ML's learner several jobs for each tree level. Their leaf limits of 31 and 63
+are depth limits of 5 and 6. The neural network uses Spark's multilayer
 perceptron (L-BFGS, sigmoid hidden layers) for at most 30 iterations.
 """
 
@@ -21,15 +21,10 @@ from __future__ import annotations
 
 import json
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (
-    GBTClassifier,
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    OneVsRest,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -38,6 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlens.operators import metrics as M
+from crashlens.operators.boosting import BoostedTrees, Growth, bin_edges, fit_boosted_trees
 from crashlens.operators.encoding import encode_columns, label_lookup, scaler_stats
 from crashlens.operators.sampling import class_counts, fold_column, stratified_sample, stratified_split, upsample
 from crashlens.plans.prepare import Preparation
@@ -113,19 +109,50 @@ def _assembler(scaled: bool = False) -> VectorAssembler:
 
 
 LEARNERS = {
-    "logistic_regression": {"sample": 100_000, "folds": 3, "run_name": "LogisticRegression", "type": "logistic"},
-    "random_forest": {"sample": 100_000, "folds": 3, "run_name": "RandomForest", "type": "forest"},
-    "boosted_trees": {"sample": 500_000, "folds": 2, "run_name": "BoostedTrees", "type": "boosting"},
-    "mlp": {"sample": 100_000, "folds": 0, "run_name": "MLP", "type": "neural_network"},
+    "logistic_regression": {"folds": 3, "run_name": "LogisticRegression", "type": "logistic"},
+    "random_forest": {"folds": 3, "run_name": "RandomForest", "type": "forest"},
+    "boosted_trees": {"folds": 2, "run_name": "BoostedTrees", "type": "boosting"},
+    "mlp": {"folds": 0, "run_name": "MLP", "type": "neural_network"},
 }
 
 
-#: Rows that one task of a training round handles; small sets in few tasks spend less on scheduling.
-ROWS_PER_TASK = 25_000
+#: About how many rows one boosting task learns from; more rows are dealt to more tasks.
+ROWS_PER_PART = 100_000
+
+
+def boosting_candidates(rounds: int = 200) -> dict[str, Growth]:
+    """The learning rates and tree sizes to choose from, by their description."""
+    return {
+        f"learning_rate={rate}, num_leaves={leaves} (max_depth={depth})": Growth(rounds, rate, depth)
+        for rate in (0.05, 0.1) for leaves, depth in ((31, 5), (63, 6))
+    }
+
 
+def _tune_boosting(
+    folded: DataFrame, n_train: int, folds: int, rounds: int, evaluator: MulticlassClassificationEvaluator
+) -> tuple[BoostedTrees, str, float]:
+    """The candidate with the best mean score over the folds, refitted to all rows; its description and score."""
+    edges = bin_edges(folded, MODEL_FEATURES)
+    candidates = boosting_candidates(rounds)
 
-def _estimator(name: str, train: DataFrame, n_train: int, rounds: int = 200):
-    """The pipeline and the parameter grid of a learner; ``rounds`` of boosting."""
+    def fit(rows: DataFrame, n: int, how: Growth) -> BoostedTrees:
+        return fit_boosted_trees(rows, MODEL_FEATURES, edges, len(SEVERITY_CLASSES), how, 1 + n // ROWS_PER_PART)
+
+    def score(trial: tuple[str, int]) -> float:
+        label, fold = trial
+        model = fit(folded.where(F.col("fold") != fold), n_train * (folds - 1) // folds, candidates[label])
+        return evaluator.evaluate(model.transform(folded.where(F.col("fold") == fold)))
+
+    trials = [(label, fold) for label in candidates for fold in range(folds)]
+    with ThreadPoolExecutor(len(trials)) as pool:
+        scores = dict(zip(trials, pool.map(score, trials)))
+    means = {label: sum(scores[label, fold] for fold in range(folds)) / folds for label in candidates}
+    best = max(means, key=means.get)
+    return fit(folded, n_train, candidates[best]), best, means[best]
+
+
+def _estimator(name: str, train: DataFrame, n_train: int):
+    """The pipeline, the parameter grid and its descriptions, of a learner of Spark ML."""
     if name == "logistic_regression":
         lr = LogisticRegression(family="multinomial", elasticNetParam=0.0, maxIter=500, standardization=False,
                                 weightCol="weight", labelCol="label")
@@ -139,17 +166,6 @@ def _estimator(name: str, train: DataFrame, n_train: int, rounds: int = 200):
         grid = ParamGridBuilder().addGrid(rf.numTrees, [100, 200]).addGrid(rf.maxDepth, [10, 15]).build()
         labels = [f"n_estimators={t}, max_depth={d}" for t in (100, 200) for d in (10, 15)]
         return pipe, grid, labels
-    if name == "boosted_trees":
-        gbt = GBTClassifier(maxIter=rounds, seed=42, labelCol="label")
-        ovr = OneVsRest(classifier=gbt, weightCol="weight", labelCol="label", parallelism=4)
-        pipe = Pipeline(stages=[_assembler(), ovr])
-        # One-vs-rest passes its parameters on to the classifier, so the grid must name the classifier's own.
-        grid = ParamGridBuilder().addGrid(gbt.stepSize, [0.05, 0.1]).addGrid(gbt.maxDepth, [5, 6]).build()
-        labels = [
-            f"learning_rate={g[gbt.stepSize]}, num_leaves={ {5: 31, 6: 63}[g[gbt.maxDepth]] } (max_depth={g[gbt.maxDepth]})"
-            for g in grid
-        ]
-        return pipe, grid, labels
     if name == "mlp":
         mlp = MultilayerPerceptronClassifier(layers=[len(MODEL_FEATURES), 128, 64, 4], maxIter=30, stepSize=0.001,
                                              seed=42, labelCol="label")
@@ -166,29 +182,32 @@ def _with_weights(df: DataFrame, counts: dict) -> DataFrame:
     return df.withColumns({"weight": w, "label": (F.col("Severity") - 1).cast("double")})
 
 
-def _severe_score(pred: DataFrame, name: str) -> F.Column:
-    """P(severity 3 or 4); for one-vs-rest models, a softmax of the per-class margins."""
-    if name == "boosted_trees":
-        raw = vector_to_array(F.col("rawPrediction"))
-        e = F.transform(raw, lambda x: F.exp(x))
-        total = F.aggregate(e, F.lit(0.0), lambda a, b: a + b)
-        return (e[2] + e[3]) / total
+def _severe_score() -> F.Column:
+    """P(severity 3 or 4)."""
     p = vector_to_array(F.col("probability"))
     return p[2] + p[3]
 
 
+def training_split(spark: SparkSession, prep: Preparation, sample_rows: int | None = None) -> DataFrame:
+    """The prepared rows, or a sample of them, marked as ``train`` or ``test``; saved on first use."""
+    def build():
+        rows = model_rows(spark, prep)
+        rows = stratified_sample(rows, "Severity", "ID", sample_rows) if sample_rows else rows
+        return stratified_split(rows, "Severity", "ID")
+
+    return stage(spark, f"split_{sample_rows or 'all'}", prep.key, build)
+
+
 def train_severity_model(
     spark: SparkSession, data_dir: str, name: str, sample_rows: int | None = None, rounds: int = 200
 ) -> dict:
     """Sample, split, tune, refit, evaluate, save and log one learner; returns the result row as a dict.
 
-    ``sample_rows`` bounds the rows learned from (by default as ``LEARNERS`` says), ``rounds`` the boosting.
+    All rows take part, or a class-stratified sample of ``sample_rows``; ``rounds`` is for boosting.
     """
-    cfg = LEARNERS[name] | ({"sample": sample_rows} if sample_rows else {})
+    cfg = LEARNERS[name]
     prep = Preparation(spark, data_dir)
-    rows = model_rows(spark, prep)
-    sample = stratified_sample(rows, "Severity", "ID", cfg["sample"])
-    split = stage(spark, f"split_{cfg['sample']}", prep.key, lambda: stratified_split(sample, "Severity", "ID"))
+    split = training_split(spark, prep, sample_rows)
     sample_rows = split.count()
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
@@ -201,41 +220,44 @@ def train_severity_model(
     else:
         fit_rows = train
     fit_rows = _with_weights(fit_rows, counts)
-    pipe, grid, labels = _estimator(name, fit_rows, n_train, rounds)
     evaluator = MulticlassClassificationEvaluator(metricName="f1", labelCol="label")
     cv_score = None
     if cfg["folds"]:
-        folded = fold_column(fit_rows, "Severity", "ID", cfg["folds"])
-        folded = folded.repartition(1 + n_train // ROWS_PER_TASK, "ID").persist()
-        cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
-                            numFolds=cfg["folds"], parallelism=4, seed=42)
-        cv_model = cv.fit(folded)
-        best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
-        cv_score = float(cv_model.avgMetrics[best])
-        model = cv_model.bestModel
-        folded.unpersist()
+        fit_rows = fold_column(fit_rows, "Severity", "ID", cfg["folds"]).persist()
+    if name == "boosted_trees":
+        model, chosen, cv_score = _tune_boosting(fit_rows, n_train, cfg["folds"], rounds, evaluator)
     else:
+        pipe, grid, labels = _estimator(name, train, n_train)  # scaled as the rows before upsampling
         best = 0
-        model = pipe.fit(fit_rows)
+        if cfg["folds"]:
+            cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
+                                numFolds=cfg["folds"], parallelism=4, seed=42)
+            cv_model = cv.fit(fit_rows)
+            best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
+            cv_score, model = float(cv_model.avgMetrics[best]), cv_model.bestModel
+        else:
+            model = pipe.fit(fit_rows)
+        chosen = labels[best]
+    fit_rows.unpersist()
     elapsed = time.time() - started
     pred = model.transform(_with_weights(test, counts))
     pred = pred.select(
         "ID", "Severity", (F.col("prediction") + 1).cast("int").alias("predicted_severity"),
-        _severe_score(pred, name).alias("prob_severe"),
+        _severe_score().alias("prob_severe"),
     )
     model_path = new_attempt(work_path(spark, "models", name))
     save_model(spark, model, model_path, saved_lookup(spark, prep))
     scores = M.per_class_f1(pred.withColumn("run_id", F.lit("x")), SEVERITY_CLASSES).first()
     metrics = {"weighted_f1": scores["weighted_f1"], "train_time_sec": elapsed, "sample_size": float(sample_rows)}
     metrics.update({f"f1_severity_{k}": scores[f"f1_severity_{k}"] for k in SEVERITY_CLASSES})
-    run_id = log_run(spark, cfg["run_name"], cfg["type"], {"params": labels[best], "cv_folds": str(cfg["folds"])},
+    run_id = log_run(spark, cfg["run_name"], cfg["type"], {"params": chosen, "cv_folds": str(cfg["folds"])},
                      metrics, model_path, started=started)
     pred.select(F.lit(run_id).alias("run_id"), "*").write.parquet(work_path(spark, "tracking", "test_predictions",
                                                                            run_id))
     if name == "boosted_trees":
         save_importances(spark, model, model_path)
     return {
-        "model": name, "best_params": labels[best], "cv_weighted_f1": cv_score,
+        "model": name, "best_params": chosen, "cv_weighted_f1": cv_score,
         "weighted_f1": scores["weighted_f1"],
         **{f"f1_severity_{k}": scores[f"f1_severity_{k}"] for k in SEVERITY_CLASSES},
         "sample_rows": sample_rows, "train_rows": n_train, "test_rows": sample_rows - n_train,
@@ -260,7 +282,9 @@ def training_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def tune_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """All four learners side by side; the best weighted F1 marked (ties to the first listed)."""
-    results = [trained(spark, data_dir, n).first() for n in LEARNERS]
+    training_split(spark, Preparation(spark, data_dir))  # saved once, before the learners need it
+    with ThreadPoolExecutor(len(LEARNERS)) as pool:
+        results = list(pool.map(lambda name: trained(spark, data_dir, name).first(), LEARNERS))
     best_i = max(range(len(results)), key=lambda i: (results[i]["weighted_f1"] or -1.0, -i))
     rows = [(r["model"], r["weighted_f1"], r["f1_severity_1"], r["f1_severity_2"], r["f1_severity_3"],
              r["f1_severity_4"], r["train_time_sec"], r["sample_rows"], i == best_i) for i, r in enumerate(results)]
@@ -272,26 +296,29 @@ def tune_all(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ persistence
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str, lookup: DataFrame) -> None:
-    """Save the fitted pipeline with its label lookup and feature order."""
-    model.write().save(f"{path}/pipeline")
+def save_model(spark: SparkSession, model: PipelineModel | BoostedTrees, path: str, lookup: DataFrame) -> None:
+    """Save the fitted model with its label lookup and feature order."""
+    if isinstance(model, BoostedTrees):
+        model.save(spark, f"{path}/trees")
+    else:
+        model.write().save(f"{path}/pipeline")
     lookup.write.parquet(f"{path}/lookup")
     spark.createDataFrame([(json.dumps(MODEL_FEATURES),)], "feature_order string").write.parquet(f"{path}/order")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel, DataFrame, list[str]]:
-    model = PipelineModel.load(f"{path}/pipeline")
+def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel | BoostedTrees, DataFrame, list[str]]:
+    boosted = path_exists(spark, f"{path}/trees")
+    model = BoostedTrees.load(spark, f"{path}/trees") if boosted else PipelineModel.load(f"{path}/pipeline")
     lookup = spark.read.parquet(f"{path}/lookup")
     order = json.loads(spark.read.parquet(f"{path}/order").first()["feature_order"])
     return model, lookup, order
 
 
-def save_importances(spark: SparkSession, model: PipelineModel, path: str) -> None:
-    ovr = model.stages[-1]
-    per_class = [m.featureImportances.toArray() for m in ovr.models]
-    avg = [sum(v[i] for v in per_class) / len(per_class) for i in range(len(MODEL_FEATURES))]
-    total = sum(avg) or 1.0
-    rows = [(f, float(a / total)) for f, a in zip(MODEL_FEATURES, avg)]
+def save_importances(spark: SparkSession, model: BoostedTrees, path: str) -> None:
+    """Each feature's share of the splits' gain, averaged over the classes' trees."""
+    shares = model.gain / (model.gain.sum(axis=1, keepdims=True) + 1e-300)
+    total = shares.sum() or 1.0
+    rows = [(f, float(s / total)) for f, s in zip(MODEL_FEATURES, shares.sum(axis=0))]
     spark.createDataFrame(rows, "feature string, importance double").write.parquet(f"{path}/importances")
 
 
@@ -302,7 +329,3 @@ def feature_importance(spark: SparkSession, data_dir: str, top: int = 20) -> Dat
     path = trained(spark, data_dir, "boosted_trees").first()["model_path"]
     imp = spark.read.parquet(f"{path}/importances")
     return top_n(imp, [F.desc("importance"), F.asc("feature")], top).select("rank", "feature", "importance")
-
-
-def model_exists(spark: SparkSession, path: str) -> bool:
-    return path_exists(spark, f"{path}/pipeline")

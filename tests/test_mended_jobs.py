@@ -5,7 +5,7 @@ import json
 
 from crashlens.operators.sampling import stratified_sample, stratified_split
 from crashlens.plans.dashboard import PCA_FIELDS, pca_variance
-from crashlens.plans.modeling import _estimator
+from crashlens.plans.modeling import boosting_candidates
 from crashlens.plans.scoring import validate_requests
 from crashlens.sources.tables import read_accidents_csv, write_csv
 
@@ -18,8 +18,7 @@ def test_odd_numbers_are_rejected_without_failing(spark):
 
 
 def test_boosting_candidates_differ():
-    _, grid, labels = _estimator("boosted_trees", None, 10, rounds=2)
-    assert len({tuple(sorted((p.name, v) for p, v in g.items())) for g in grid}) == len(set(labels)) == 4
+    assert len(set(boosting_candidates(rounds=2).values())) == 4
 
 
 def test_csv_keeps_edge_spaces(spark, tmp_path):
