@@ -181,6 +181,10 @@ def counts_by_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda.counts_by_time(Preparation(spark, data_dir).features_full())
 
 
+def weekday_weekend_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return eda.weekday_weekend_profile(Preparation(spark, data_dir).features())
+
+
 def mean_severity_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda.mean_severity_by_period(Preparation(spark, data_dir).features_full())
 
@@ -345,6 +349,10 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.roc_auc(_predictions(spark, data_dir))
 
 
+def severe_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return M.threshold_curve(_predictions(spark, data_dir))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out F1 per run beside its logged training time and sample size; the best run marked."""
     scores = M.per_class_f1(_predictions(spark, data_dir), SEVERITY_CLASSES)

@@ -79,6 +79,53 @@ def binary_metrics(pred: DataFrame, run: str = "run_id", actual: str = "Severity
     )
 
 
+def threshold_curve(pred: DataFrame, run: str = "run_id", label: str = "Severity", score: str = "prob_severe",
+                    threshold: int = 3, ranges: int = 4096) -> DataFrame:
+    """Precision, recall and F1 of each run at every distinct score from 0 to 1, the best F1 marked (ties to the highest).
+
+    Counts accumulate within each of ``ranges`` ranges of scores, on top of the
+    totals of the ranges above, so no task orders all scores of a run.
+    """
+    severe = F.col(label) >= threshold
+    by_score = pred.groupBy(run, F.col(score).alias("threshold")).agg(
+        F.count_if(severe).alias("_p"), F.count_if(~severe).alias("_n")
+    ).withColumn("_range", F.floor(F.col("threshold") * ranges))
+    above = Window.partitionBy(run).orderBy(F.desc("_range")).rowsBetween(Window.unboundedPreceding, -1)
+    totals = by_score.groupBy(run, "_range").agg(F.sum("_p").alias("_tp"), F.sum("_n").alias("_fp")).select(
+        run, "_range", F.coalesce(F.sum("_tp").over(above), F.lit(0)).alias("_tp"),
+        F.coalesce(F.sum("_fp").over(above), F.lit(0)).alias("_fp"), F.sum("_tp").over(Window.partitionBy(run)).alias("_severe"),
+    )
+    within = Window.partitionBy(run, "_range").orderBy(F.desc("threshold")).rowsBetween(Window.unboundedPreceding, 0)
+    counted = by_score.join(totals, [run, "_range"]).select(
+        run, "threshold", (F.col("_tp") + F.sum("_p").over(within)).alias("tp"),
+        (F.col("_fp") + F.sum("_n").over(within)).alias("fp"), "_severe",
+    )
+    called = F.col("tp") + F.col("fp")
+    curve = counted.select(
+        run, "threshold", "tp", "fp", _ratio(F.col("tp"), called).alias("precision"),
+        _ratio(F.col("tp"), F.col("_severe")).alias("recall"), (2 * F.col("tp") / (called + F.col("_severe"))).alias("f1"),
+    )
+    best = curve.groupBy(run).agg(F.max(F.struct("f1", "threshold"))["threshold"].alias("_best"))
+    return curve.join(best, run).select(*curve.columns, (F.col("threshold") == F.col("_best")).alias("is_best"))
+
+
+THRESHOLD_CURVE_SQL = """
+WITH counts AS (
+    SELECT run_id, prob_severe AS threshold, count(*) FILTER (Severity >= 3) AS p, count(*) FILTER (Severity < 3) AS n
+    FROM test_predictions GROUP BY ALL
+), sums AS (
+    SELECT run_id, threshold, CAST(sum(p) OVER above AS BIGINT) AS tp, CAST(sum(n) OVER above AS BIGINT) AS fp,
+           sum(p) OVER (PARTITION BY run_id) AS s
+    FROM counts WINDOW above AS (PARTITION BY run_id ORDER BY threshold DESC)
+), curve AS (
+    SELECT run_id, threshold, tp, fp, tp / (tp + fp) AS precision, CASE WHEN s = 0 THEN 0 ELSE tp / s END AS recall,
+           2 * tp / (tp + fp + s) AS f1
+    FROM sums
+)
+SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DESC) = 1 AS is_best FROM curve
+"""
+
+
 def roc_auc(pred: DataFrame, run: str = "run_id", label: str = "Severity", score: str = "prob_severe",
             threshold: int = 3) -> DataFrame:
     """Exact ROC AUC per run: share of (positive, negative) pairs ranked correctly, ties counting half.

@@ -43,6 +43,23 @@ def mean_severity_by_period(features_full: DataFrame) -> DataFrame:
     )
 
 
+def weekday_weekend_profile(features: DataFrame) -> DataFrame:
+    """Incidents per day and the severe share, by hour, on weekdays (Monday to Friday) and at weekends.
+
+    ``days`` counts the dates of that kind with any incident, whatever the hour.
+    """
+    daily = features.groupBy(
+        (F.weekday("Start_Time") < 5).cast("tinyint").alias("is_weekday"), "start_hour", F.to_date("Start_Time").alias("_date")
+    ).agg(F.count(F.lit(1)).alias("_n"), F.count_if(F.col("Severity") >= 3).alias("_severe"))
+    days = daily.groupBy("is_weekday").agg(F.count_distinct("_date").alias("days"))
+    hours = daily.groupBy("is_weekday", "start_hour").agg(F.sum("_n").alias("incidents"), F.sum("_severe").alias("_severe"))
+    return hours.join(days, "is_weekday").select(
+        "is_weekday", F.col("start_hour").cast("int").alias("start_hour"), "days", "incidents",
+        (F.col("incidents") / F.col("days")).alias("incidents_per_day"),
+        (F.col("_severe") / F.col("incidents")).alias("severe_rate"),
+    )
+
+
 def mean_severity_by_flag(features: DataFrame, flags: list[str] = REPORT_ROAD_FLAGS) -> DataFrame:
     """Rows and mean severity with each flag 0 and 1, in one aggregation; ranked by the mean at 1."""
     aggs = []
