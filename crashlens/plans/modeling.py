@@ -223,7 +223,8 @@ def train_severity_model(
     evaluator = MulticlassClassificationEvaluator(metricName="f1", labelCol="label")
     cv_score = None
     if cfg["folds"]:
-        fit_rows = fold_column(fit_rows, "Severity", "ID", cfg["folds"]).persist()
+        # Few tasks for few rows: training passes over them hundreds of times.
+        fit_rows = fold_column(fit_rows, "Severity", "ID", cfg["folds"]).repartition(1 + n_train // 25_000, "ID").persist()
     if name == "boosted_trees":
         model, chosen, cv_score = _tune_boosting(fit_rows, n_train, cfg["folds"], rounds, evaluator)
     else:
