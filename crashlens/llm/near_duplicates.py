@@ -4,9 +4,12 @@ A text is the bag of its five-word shingles, each weighted by its count and a
 smoothed inverse document frequency. Improved consistent weighted sampling draws,
 for every seed, one shingle and weight level of a text such that two texts draw the
 same with a probability equal to their weighted Jaccard similarity. Texts that
-agree on all draws of a band are compared with the band's first and last text, so
-the number of comparisons grows with the texts, not with the square of a group.
-The similarity of each such pair is then computed from the whole texts.
+agree on all draws of a band share a bucket. They are first compared with three of
+its texts: the first, the last and the one of the commonest shingles, which edited
+copies have in common. Where that leaves a bucket in several parts, every text outside
+the largest part is compared with the whole bucket, so no link within a bucket is
+missed. Only there does the work grow with the square of a group, and only if its texts
+are alike but not linked. All similarities are computed from the whole texts.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from crashlens.sources.workspace import new_attempt, work_path
 
 _TABLE = 1 << 18  # document frequencies are counted by this many hashes, so their table has a fixed size
 _BLOCK = 1 << 12
+_HELD, _PASSING = 256, 1024  # texts of a bucket that one comparison holds in memory, and that stream past them
 
 
 def _quantiles() -> tuple[np.ndarray, np.ndarray]:
@@ -139,6 +143,94 @@ def _verified(pairs: DataFrame, keyed: DataFrame, idf, width: int, threshold: fl
     )
 
 
+class _Crowd:
+    """Bags of one bucket that others are compared with all at once, and which components proved to be linked."""
+
+    def __init__(self, held: list[tuple[bytes, np.ndarray, np.ndarray]]):
+        self.components = [h[0] for h in held]
+        self.starts = np.cumsum([0] + [len(h[1]) for h in held])[:-1]
+        self.runs, self.at = np.unique(np.concatenate([h[1] for h in held]), return_inverse=True)
+        self.weights = np.concatenate([h[2] for h in held])
+        self.totals = np.add.reduceat(self.weights, self.starts)
+        self.parent: dict[bytes, bytes] = {}
+        self.roots = set(self.components)
+
+    def root(self, component: bytes) -> bytes:
+        while component in self.parent:
+            component = self.parent[component]
+        return component
+
+    def similarities(self, runs: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(self.runs, runs), len(self.runs) - 1)
+        both = self.runs[at] == runs
+        own = np.zeros(len(self.runs))
+        own[at[both]] = weights[both]
+        same = np.add.reduceat(np.minimum(self.weights, own[self.at]), self.starts)
+        return same / np.maximum(self.totals + weights.sum() - same, 1e-12)
+
+    def link(self, component: bytes, runs: np.ndarray, weights: np.ndarray, threshold: float) -> Iterator[tuple[bytes, bytes]]:
+        """The links of a text that connect components not yet connected here."""
+        if self.roots == {self.root(component)}:
+            return
+        for k in np.flatnonzero(self.similarities(runs, weights) >= threshold):
+            one, two = self.root(self.components[k]), self.root(component)
+            if one != two:
+                self.parent[one] = two
+                self.roots = {self.root(r) for r in self.roots}
+                yield one, two
+
+
+def _links_across(members: DataFrame, keyed: DataFrame, idf, width: int, threshold: float) -> DataFrame:
+    """Links between the components that share a bucket, from ``members`` (bucket, key, component).
+
+    Texts outside a bucket's largest component are compared with all of its texts, in
+    blocks that are separate tasks' work.
+    """
+    parts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = members.groupBy("bucket", "component").agg(F.count("*").alias("n")).groupBy("bucket").agg(
+        F.max_by("component", "n").alias("main"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others")
+    )
+    split = (
+        members.join(sizes.filter("others > 0"), "bucket")
+        .withColumn("slices", F.ceil(F.col("others") / _HELD))
+        .withColumn("blocks", F.ceil(F.col("n") / _PASSING))
+        .checkpoint()
+    )
+
+    def dealt(rows: DataFrame, role: int, own: str, other: str) -> DataFrame:
+        rows = rows.withColumn("own", F.pmod(F.xxhash64("key"), own)).withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(other) - 1)))
+        block = ("own", "other") if role == 0 else ("other", "own")
+        return rows.select(F.xxhash64("bucket", *block).alias("task"), F.lit(role).alias("role"), "key", "component")
+
+    rows = dealt(split.filter("component != main"), 0, "slices", "blocks").unionByName(dealt(split, 1, "blocks", "slices"))
+    bodies = keyed.join(split.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"])
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, held, crowd = None, [], None
+        for batch in batches:
+            links = []
+            tasks, roles, components = batch["task"].to_numpy(), batch["role"].to_numpy(), batch["component"].to_pylist()
+            for first, runs, counts, ends in _bags(batch["text"], width):
+                weights = counts * idf.value[(runs % np.uint64(_TABLE)).astype(np.int64)]
+                for row, (lo, hi) in enumerate(zip(ends, ends[1:]), first):
+                    if tasks[row] != task:
+                        task, held, crowd = tasks[row], [], None
+                    if roles[row] == 0:
+                        held.append((components[row], runs[lo:hi].copy(), weights[lo:hi].copy()))
+                    elif held:
+                        crowd = crowd or _Crowd(held)
+                        links += crowd.link(components[row], runs[lo:hi], weights[lo:hi], threshold)
+            yield pa.RecordBatch.from_arrays([pa.array([link[k] for link in links], pa.binary()) for k in (0, 1)], ["a", "b"])
+
+    return (
+        rows.join(bodies, "key")
+        .repartition(parts, "task")
+        .sortWithinPartitions("task", "role")
+        .select("task", "role", "component", "text")
+        .mapInArrow(compare, "a binary, b binary")
+    )
+
+
 def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = 10, rows: int = 3, idf_strength: float = 0.05,
     id_column: str = "doc_id",
@@ -158,41 +250,50 @@ def near_duplicate_classes(
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            drawn = np.zeros((batch.num_rows, bands * rows), np.uint32)
+            drawn, rare = np.zeros((batch.num_rows, bands * rows), np.uint32), np.zeros(batch.num_rows)
             for first, runs, counts, ends in _bags(batch["text"], width):
                 weights = counts * idf.value[(runs % np.uint64(_TABLE)).astype(np.int64)]
                 drawn[first : first + len(ends) - 1] = draw(runs, weights, ends, bands * rows)
+                total, n = (np.diff(np.append(0, np.cumsum(x))[ends]) for x in (weights, counts))
+                rare[first : first + len(ends) - 1] = total / np.maximum(n, 1)
             samples = pa.FixedSizeListArray.from_arrays(pa.array(drawn.view(np.int32).ravel()), bands * rows)
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["key"], samples.cast(pa.list_(pa.int32()))], ["id", "key", "samples"])
+            columns = [batch["id"], batch["key"], samples.cast(pa.list_(pa.int32())), pa.array(rare)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "key", "samples", "rare"])
 
     keyed = docs.select(F.unhex(F.md5("text")).alias("key"), "text")
     path = new_attempt(work_path(spark, "signatures"))
     docs.select(F.col(id_column).alias("id"), F.unhex(F.md5("text")).alias("key"), "text").mapInArrow(
-        sign, f"id {kind}, key binary, samples array<int>"
+        sign, f"id {kind}, key binary, samples array<int>, rare double"
     ).write.parquet(path)
     signed = spark.read.parquet(path)
 
-    drawn = signed.filter("key IS NOT NULL AND exists(samples, s -> s != 0)").groupBy("key").agg(F.first("samples").alias("samples"))
+    drawn = signed.filter("key IS NOT NULL AND exists(samples, s -> s != 0)").groupBy("key").agg(F.first("samples").alias("samples"), F.first("rare").alias("rare"))
     banded = drawn.select(
-        "key",
-        F.posexplode(F.array(*(F.xxhash64(*(F.col("samples")[b * rows + r] for r in range(rows))) for b in range(bands)))).alias("band", "value"),
+        "key", "rare",
+        F.explode(F.array(*(F.xxhash64(F.lit(b), *(F.col("samples")[b * rows + r] for r in range(rows))) for b in range(bands)))).alias("bucket"),
     )
-    ends = banded.groupBy("band", "value").agg(F.min("key").alias("low"), F.max("key").alias("high")).filter("low != high")
+    leaders = F.array_distinct(F.array(F.min("key"), F.max("key"), F.min_by("key", F.struct("rare", "key"))))
+    buckets = banded.groupBy("bucket").agg(F.count("*").alias("n"), leaders.alias("leaders")).filter("n > 1")
+    met = banded.drop("rare").join(buckets, "bucket").checkpoint()
     pairs = (
-        banded.join(ends, ["band", "value"])
-        .select(F.col("key").alias("member"), F.explode(F.array("low", "high")).alias("leader"))
+        met.select(F.col("key").alias("member"), F.explode("leaders").alias("leader"))
         .filter("member != leader")
         .select(F.least("member", "leader").alias("leader"), F.greatest("member", "leader").alias("member"))
         .distinct()
     )
     # Pairs that agree on under half of their samples are out of reach of the threshold.
-    left, right = drawn.toDF("leader", "one"), drawn.toDF("member", "two")
+    left, right = (drawn.select(F.col("key").alias(key), F.col("samples").alias(name)) for key, name in (("leader", "one"), ("member", "two")))
     agree = F.aggregate(F.zip_with("one", "two", lambda a, b: (a == b).cast("int")), F.lit(0), lambda a, b: a + b)
     likely = pairs.join(left, "leader").join(right, "member").filter(agree >= int(bands * rows * (threshold - 0.3))).select("leader", "member")
     links = _verified(likely.checkpoint(), keyed, idf, width, threshold)
     labels = connected_components(links).select(F.col("node").alias("key"), "component")
 
+    # All pairs of a bucket of up to three texts have been compared by now.
+    crowded = met.filter("n > 3").select("bucket", "key").join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    wholes = connected_components(_links_across(crowded, keyed, idf, width, threshold)).toDF("component", "whole")
+
     classed = signed.select("id", "key").join(labels, "key", "left").withColumn("component", F.coalesce("component", "key"))
+    classed = classed.join(wholes, "component", "left").select("id", "key", F.coalesce("whole", "component").alias("component"))
     names = classed.filter("component IS NOT NULL").groupBy("component").agg(F.min("id").alias("class_id"))
     return classed.join(names, "component", "left").select(
         F.col("id").alias(id_column),

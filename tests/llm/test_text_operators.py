@@ -195,6 +195,31 @@ def test_near_duplicates_share_a_class(spark):
     assert {r.doc_id for r in kept.collect()} == {k for k, c in classes.items() if k == c}
 
 
+def test_separately_edited_copies_share_a_class(spark):
+    """Copies with seven changed words each are near their original, but not near each other."""
+    dice = random.Random(4)
+    text = [f"w{dice.randrange(10**6)}" for _ in range(404)]
+    docs = [text]
+    for k in range(1000):
+        copy = text.copy()
+        for at in dice.sample(range(5, 399), 7):
+            copy[at] = f"new{k}at{at}"
+        docs.append(copy)
+    table = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(docs)], "doc_id bigint, text string").repartition(4)
+    assert near_duplicate_classes(table).select("class_id").distinct().count() == 1
+
+
+def test_chains_of_near_texts_are_not_broken(spark):
+    """Each text is near the next one only, so no text of a bucket is near all others."""
+    dice = random.Random(8)
+    docs = []
+    for _ in range(20):
+        words_of_chain = [f"w{dice.randrange(10**6)}" for _ in range(400 + 30 * 39)]
+        docs += [" ".join(words_of_chain[30 * k : 30 * k + 400]) for k in range(40)]
+    table = spark.createDataFrame(list(enumerate(docs)), "doc_id bigint, text string").repartition(4)
+    assert {(r.doc_id, r.class_id) for r in near_duplicate_classes(table).collect()} == {(k, k - k % 40) for k in range(800)}
+
+
 @pytest.mark.parametrize(
     "job",
     [
