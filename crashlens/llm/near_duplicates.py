@@ -235,11 +235,13 @@ def near_duplicate_classes(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, bands: int = 10, rows: int = 3, idf_strength: float = 0.05,
     id_column: str = "doc_id",
 ) -> DataFrame:
-    """Per row of ``docs``: its id, ``class_id`` and ``text_key``.
+    """Per row of ``docs``: its id, ``class_id``, ``text_key`` and ``class_key``.
 
     Texts are linked if they are equal, or if the weighted Jaccard similarity of
     their ``width``-word shingles is ``threshold`` or more; a class is what links
-    connect, named by its smallest id. ``text_key`` is a digest of the text. Two
+    connect, named by its smallest id. ``text_key`` is a digest of the text, and
+    ``class_key`` that of one text of the class: it tells classes apart even where ids
+    are null or repeated, and is null for null texts. Two
     texts of just that similarity share a band with a probability of
     1 - (1 - threshold^rows)^bands. Null texts are each a class of their own, texts
     without words only equal their exact copies, and repeated rows stay.
@@ -299,13 +301,14 @@ def near_duplicate_classes(
         F.col("id").alias(id_column),
         F.when(F.col("component").isNull(), F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
         F.hex("key").alias("text_key"),
+        F.hex("component").alias("class_key"),
     )
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
     """One row of each class of ``docs``, that of the smallest id, with all columns; rows with null texts stay."""
     classes = near_duplicate_classes(docs, id_column=id_column, **options).filter("text_key IS NOT NULL")
-    first = classes.filter(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("text_key").alias("__text_key"))
+    first = classes.filter(F.col(id_column).eqNullSafe(F.col("class_id"))).groupBy("class_key", "class_id").agg(F.min("text_key").alias("__text_key"))
     keyed = docs.withColumn("__text_key", F.md5("text"))
     chosen = first.select(F.col("class_id").alias("__id"), F.lower("__text_key").alias("__chosen"))
     same = keyed["__text_key"].eqNullSafe(chosen["__chosen"]) & keyed[id_column].eqNullSafe(chosen["__id"])

@@ -195,6 +195,13 @@ def test_near_duplicates_share_a_class(spark):
     assert {r.doc_id for r in kept.collect()} == {k for k, c in classes.items() if k == c}
 
 
+def test_classes_without_an_id_of_their_own_are_kept(spark):
+    """Null ids and an id that two different texts share."""
+    rows = [(None, "one two"), (None, "three four"), (None, "three four"), (None, "five"), (1, "six"), (1, "seven eight"), (2, "six"), (None, None)]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.text or "", r.doc_id or 0) for r in kept) == [("", 0), ("five", 0), ("one two", 0), ("seven eight", 1), ("six", 1), ("three four", 0)]
+
+
 def test_separately_edited_copies_share_a_class(spark):
     """Copies with seven changed words each are near their original, but not near each other."""
     dice = random.Random(4)
