@@ -10,20 +10,26 @@ nobody can tell which value was meant.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ROUNDS = 6
 
+#: The days after the 12th among the 1461 days of four years; written month first, only these can't be read day first.
+_LATE = ",".join(str(k) for k in range(1461) if (date(1901, 1, 1) + timedelta(k)).day > 12)
+_N_LATE = _LATE.count(",") + 1
+
 #: What each kind of value looks like. None may begin or end inside a longer number or word.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
     "secret": r"(?<=\bAKIA)[A-Z0-9]{16}\b|(?<=\bpassword=)\S{6,64}+|(?<=\b(?:token|api_key|secret) = \")[^\"\s]{12,128}+",
     "card": r"(?<!\d)(?<!\d[.-])\d(?:[ -]?\d){12,18}(?!-?\d)",
-    "phone": r"(?<![\d(])(?:\+?1[ .-]?)?(?:\([2-9]\d\d\) ?|[2-9]\d\d[.-])[2-9]\d\d[ .-]\d{4}(?!\d)|(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
+    "phone": r"(?<!\w)\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\d(])(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "person_number": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
     "address": r"(?<!\d)(?<!\d\.)(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)",
-    "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d./])[0-3]?\d(?:\.[01]?\d\.|/[01]?\d/)(?:19|20)\d\d(?![./]?\d)",
+    "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d./])[0-3]?\d(?:\.[01]?\d\.|/[0-3]?\d/)(?:19|20)\d\d(?![./]?\d)",
 }
 
 
@@ -118,13 +124,20 @@ def _card(key: str, value: Column) -> Column:
 
 
 def _phone(key: str, value: Column) -> Column:
-    """Another number with the same country code; in North America, area and exchange still begin with 2 to 9."""
+    """Another number with the same country code.
+
+    In North America, area and exchange each begin with 2 to 9 if they did before, and with 0 or 1 if not.
+    """
     digits = F.regexp_replace(value, "[^0-9]", "")
     own = F.right(digits, F.lit(10))
-    first = (F.substring(own, 1, 3).cast("int") - 200) * 800 + F.substring(own, 4, 3).cast("int") - 200
-    moved = permute_pair(key, "phone", first, F.substring(own, 7, 4), 640_000, 10_000)
+    area, exchange = (F.substring(own, at, 3).cast("bigint") for at in (1, 4))
+    (area_least, area_size), (least, size) = (
+        (F.when(part < 200, 0).otherwise(200), F.when(part < 200, 200).otherwise(800).cast("bigint")) for part in (area, exchange)
+    )
+    moved = permute_pair(key, "phone", (area - area_least) * size + exchange - least, F.substring(own, 7, 4), area_size * size, 10_000)
     national = F.transform(
-        F.array(moved), lambda m: F.concat((F.floor(m["a"] / 800) + 200).cast("string"), (m["a"] % 800 + 200).cast("string"), _padded(m["b"], F.lit(4)))
+        F.array(moved),
+        lambda m: F.concat(_padded(F.floor(m["a"] / size) + area_least, F.lit(3)), _padded(m["a"] % size + least, F.lit(3)), _padded(m["b"], F.lit(4))),
     )[0]
     country = F.substring(digits, F.lit(1), F.length(digits) - 10)
     abroad = F.concat(F.substring(digits, 1, 2), permute_digits(key, "phone", F.substring(digits, F.lit(3), F.length(digits) - 2)))
@@ -138,18 +151,29 @@ def _address(key: str, value: Column) -> Column:
 
 
 def _date(key: str, value: Column) -> Column:
-    """Another day from 1901 to 2096, written the same way; unchanged if there is no such day."""
+    """Another day from 1901 to 2096, written the same way; unchanged if there is no such day.
+
+    With slashes, the day comes first unless only the month can. Days written month
+    first are permuted among themselves, so no two values get the same pseudonym.
+    """
     iso = value.rlike("^[0-9]{4}-")
     part = F.split(value, "[./-]")
-    day = F.coalesce(
-        F.try_to_date(value, "yyyy-MM-dd"),
-        F.try_to_date(F.concat_ws("-", part[2], F.lpad(part[1], 2, "0"), F.lpad(part[0], 2, "0")), "yyyy-MM-dd"),
-    )
-    since = F.datediff(day, F.lit("1901-01-01").cast("date"))  # 49 spans of four years, each of 1461 days
+    first, second = (F.lpad(part[k], 2, "0") for k in (0, 1))
+    start, late = F.lit("1901-01-01").cast("date"), F.split(F.lit(_LATE), ",")
+    day = F.coalesce(F.try_to_date(value, "yyyy-MM-dd"), F.try_to_date(F.concat_ws("-", part[2], second, first), "yyyy-MM-dd"))
+    month_first = F.when(value.contains("/"), F.try_to_date(F.concat_ws("-", part[2], first, second), "yyyy-MM-dd"))
+    since, since_late = F.datediff(day, start), F.datediff(month_first, start)  # 49 spans of four years, each of 1461 days
     moved = permute_pair(key, "date", F.floor(since / 1461), since % 1461, 49, 1461)
-    other = F.transform(F.array(moved), lambda m: F.date_add(F.lit("1901-01-01").cast("date"), (m["a"] * 1461 + m["b"]).cast("int")))[0]
+    other = F.transform(F.array(moved), lambda m: F.date_add(start, (m["a"] * 1461 + m["b"]).cast("int")))[0]
+    moved_late = permute_pair(key, "date", F.floor(since_late / 1461), F.array_position(late, (since_late % 1461).cast("string")) - 1, 49, _N_LATE)
+    other_late = F.transform(F.array(moved_late), lambda m: F.date_add(start, (m["a"] * 1461 + F.get(late, m["b"].cast("int")).cast("int")).cast("int")))[0]
     written = F.when(iso, F.date_format(other, "yyyy-MM-dd")).when(value.contains("/"), F.date_format(other, "dd/MM/yyyy")).otherwise(F.date_format(other, "dd.MM.yyyy"))
-    return F.when(since.between(0, 49 * 1461 - 1), written).otherwise(value)
+    last = 49 * 1461 - 1
+    return (
+        F.when(since.between(0, last), written)
+        .when(day.isNull() & since_late.between(0, last), F.date_format(other_late, "MM/dd/yyyy"))
+        .otherwise(value)
+    )
 
 
 def pseudonym(key: str, value: Column) -> Column:
