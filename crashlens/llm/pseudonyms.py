@@ -24,7 +24,7 @@ _N_LATE = _LATE.count(",") + 1
 #: What each kind of value looks like. None may begin or end inside a longer number or word.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"(?<=\bAKIA)[A-Z0-9]{16}\b|(?<=\bpassword=)\S{6,64}+|(?<=\b(?:token|api_key|secret) = \")[^\"\s]{12,128}+",
+    "secret": r"\bAKIA[A-Z0-9]{16}\b|\bpassword=\S++|\b(?:token|api_key|secret) = \"[^\"\s]++",
     "card": r"(?<!\d)(?<!\d[.-])\d(?:[ -]?\d){12,18}(?!-?\d)",
     "phone": r"(?<!\w)\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\d(])(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "person_number": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
@@ -32,6 +32,12 @@ PATTERNS = {
     "date": r"(?<![\d-])(?:19|20)\d\d-[01]\d-[0-3]\d(?![\d-])|(?<![\d./])[0-3]?\d(?:\.[01]?\d\.|/[0-3]?\d/)(?:19|20)\d\d(?![./]?\d)",
 }
 
+#: What a secret's match begins with and keeps.
+_NAMED = r"^(?:AKIA|password=|(?:token|api_key|secret) = \")"
+
+#: Found in every text that holds a match of ``PATTERNS``, and quicker to look for.
+_HINT = r"\d[ .-]?\d|@|AKIA|password=|(?:token|api_key|secret) = \""
+
 
 def _digest(key: str, *parts: Column) -> Column:
     """60 keyed pseudorandom bits for the given values."""
@@ -70,7 +76,7 @@ def permute_digits(key: str, kind: str, digits: Column) -> Column:
 
 def _letters(key: str, text: Column, other: Column, k: Column) -> Column:
     """``text`` with every letter and digit shifted within its kind by a digest of ``other``."""
-    def shift(c: Column, i: Column) -> Column:
+    def shift(c: Column, i: Column, other: Column) -> Column:
         by = _digest(key, k, i, other)
         code = F.ascii(c)
         moved = [
@@ -79,7 +85,9 @@ def _letters(key: str, text: Column, other: Column, k: Column) -> Column:
         ]
         return F.coalesce(*moved, c)
 
-    return F.array_join(F.transform(F.split(text, ""), shift), "")
+    # A long text is digested once, not again for each character.
+    brief = F.when(F.length(other) > 64, F.sha2(other, 256)).otherwise(other)
+    return F.transform(F.array(brief), lambda o: F.array_join(F.transform(F.split(text, ""), lambda c, i: shift(c, i, o)), ""))[0]
 
 
 def permute_letters(key: str, text: Column) -> Column:
@@ -180,7 +188,8 @@ def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one value found by ``PATTERNS``."""
     is_a = {kind: value.rlike(f"^(?:{pattern})$") for kind, pattern in PATTERNS.items() if kind not in ("secret", "card")}
     return (
-        F.when(is_a["email"], F.concat(permute_letters(key, F.substring_index(value, "@", 1)), F.lit("@"), F.substring_index(value, "@", -1)))
+        F.when(value.rlike(_NAMED), F.concat(F.regexp_extract(value, _NAMED, 0), permute_letters(key, F.regexp_replace(value, _NAMED, ""))))
+        .when(is_a["email"], F.concat(permute_letters(key, F.substring_index(value, "@", 1)), F.lit("@"), F.substring_index(value, "@", -1)))
         .when(is_a["address"], _address(key, value))
         .when(is_a["date"], _date(key, value))
         .when(is_a["person_number"], _in_format(value, F.concat(F.substring(value, 1, 1), permute_digits(key, "person", F.substring(F.regexp_replace(value, "-", ""), 2, 8)))))
@@ -199,7 +208,7 @@ def pseudonymise(docs: DataFrame, key: str, column: str = "text", count: str | N
     """
     pattern = "|".join(PATTERNS.values())
     text = F.col(column)
-    found = F.when(text.rlike(r"\d\d|@|password="), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
+    found = F.when(text.rlike(_HINT), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).otherwise(F.array().cast("array<string>"))
     marked = docs.withColumn("__found", found).withColumn("__new", F.transform("__found", lambda v: pseudonym(key, v)))
     glued = F.array_join(F.zip_with(F.split(text, pattern, -1), "__new", lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")
     changed = marked.withColumn(column, F.when(F.size("__found") > 0, glued).otherwise(text))
