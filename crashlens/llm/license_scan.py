@@ -27,15 +27,53 @@ PHRASES = {
 _SUBJECT = '<<beginOptional>>this <<var;match="software|work|file|code|project|document|text|program">> is <<endOptional>>'
 _GRANT = _SUBJECT + '<<var;match="licensed|released|distributed|published|available">> under <<beginOptional>>the terms of <<endOptional>>'
 
+_ITEM = '<<beginOptional>><<var;match="[0-9]|[a-d]|i+">> <<endOptional>>'
+
+_MIT = """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+documentation files the software to deal in the software without restriction including without limitation the rights to use
+copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software
+is furnished to do so subject to the following conditions
+the above copyright notice and this permission notice <<beginOptional>>including the next paragraph <<endOptional>>shall be
+included in all copies or substantial portions of the software
+the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of
+merchantability fitness for a particular purpose and noninfringement in no event shall <<var;match=".+">> be liable for any
+claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in connection with
+the software or the use or other dealings in the software"""
+
+_BSD = f"""redistribution and use in source and binary forms with or without modification are permitted provided that the
+following conditions are met
+{_ITEM}redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+{_ITEM}redistributions in binary form must reproduce the above copyright notice this list of conditions and the following
+disclaimer in the documentation and or other materials provided with the distribution
+<<beginOptional>>{_ITEM}all advertising materials mentioning features or use of this software must display the following
+acknowledgement this product includes software developed by <<var;match=".+">><<endOptional>>
+<<beginOptional>>{_ITEM}neither the name of <<var;match=".+">> nor the names of its contributors may be used to endorse or
+promote products derived from this software without specific prior written permission<<endOptional>>
+this software is provided by <<var;match=".+">> as is and any express or implied warranties including but not limited to the
+implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall
+<<var;match=".+">> be liable for any direct indirect incidental special exemplary or consequential damages including but not
+limited to procurement of substitute goods or services loss of use data or profits or business interruption however caused and
+on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way
+out of the use of this software even if advised of the possibility of such damage"""
+
+_GPL = """<<beginOptional>><<var;match="[^ ]+">> is free software <<endOptional>>you <<var;match="can|may">> redistribute it
+and or modify it under the terms of the gnu general public license as published by the free software foundation
+<<beginOptional>>either <<endOptional>>version 3<<beginOptional>> of the license<<endOptional>>
+<<beginOptional>>or at your option any later version<<endOptional>>
+<<beginOptional>><<var;match=".+">> distributed in the hope that it will be useful but without any warranty without even the
+implied warranty of merchantability or fitness for a particular purpose see the gnu general public license for more
+details<<endOptional>>"""
+
 #: Notices by label, with their replaceable and optional regions.
 TEMPLATES = [
     ("mit", _GRANT + "the mit license"),
-    ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files"),
+    ("mit", _MIT),
     ("apache-2", _GRANT + "the apache license version 2<<beginOptional>> 0<<endOptional>>"),
     ("cc-by-nc", _GRANT + '<<beginOptional>>a <<endOptional>>cc by nc<<beginOptional>> <<var;match="[1-4]">> 0<<endOptional>>'),
     ("cc-by-nc", _GRANT + "a creative commons attribution noncommercial<<beginOptional>> 4 0 international<<endOptional>> license"),
     ("gpl-3", _GRANT + "the gnu general public license<<beginOptional>> as published by the free software foundation either<<endOptional>> version 3"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"),
+    ("gpl-3", _GPL),
+    ("bsd", _BSD),
     ("mpl-2", _SUBJECT + "subject to the terms of the mozilla public license v 2 0"),
 ]
 
