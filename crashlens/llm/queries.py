@@ -20,9 +20,12 @@ from crashlens.llm.quality import score_quality, train_quality
 from crashlens.llm.token_counts import count_tokens
 from crashlens.llm.token_files import read_token_files, write_token_files
 from crashlens.llm.toxicity import score_toxicity, train_toxicity
+from crashlens.llm.vector_codes import encode_vectors, fit_codebooks, with_group_total
 from crashlens.llm.vector_search import nearest_neighbours
+from crashlens.llm.vectors import vector_rows, whole_steps
+from crashlens.llm.whitening import fit_whitening, identity_error, whiten
 from crashlens.sources.tables import read_table
-from crashlens.sources.workspace import new_attempt, work_path
+from crashlens.sources.workspace import new_attempt, shared_root, work_path
 
 
 def tokenizer(name: str) -> str:
@@ -96,3 +99,34 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is over the context of 2048 tokens."""
     return count_tokens(read_table(spark, data_dir, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All embeddings, in steps of 1/256, as codes of 16 parts, with their errors and those of all vectors of their label."""
+    rows, width = vector_rows(read_table(spark, data_dir, "embeddings"), "embedding", ["vec_id", "label"])
+    rows = whole_steps(rows, 256)
+    books = fit_codebooks(rows, width, ["vec_id"])
+    shared_root(spark)
+    coded = with_group_total(encode_vectors(rows, width, books).checkpoint(), "label", "error", "label_error")
+    return coded.select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of all embeddings, taken in steps of 1/64, one row per vector and component.
+
+    ``deviation`` is the squared distance from the mean, times the squared number of
+    rows; it is null if that is too large for a long.
+    """
+    rows, width = vector_rows(read_table(spark, data_dir, "embeddings"), "embedding", ["vec_id"])
+    rows = whole_steps(rows, 64, offset=1_000_000)
+    model = fit_whitening(rows, width)
+    error = identity_error(rows, width, model)
+    sums = F.array(*[F.lit(int(s)) for s in model.sums]).cast("array<bigint>")
+    squares = F.zip_with("v", sums, lambda x, s: ((x * model.rows - s).cast("decimal(19,0)") * (x * model.rows - s).cast("decimal(19,0)")).cast("decimal(38,0)"))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)")).try_cast("bigint")
+    shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
+    found = whiten(rows, width, model).select("kept.vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return found.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
+    )
