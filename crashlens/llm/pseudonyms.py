@@ -23,8 +23,8 @@ _N_LATE = _LATE.count(",") + 1
 
 #: What each kind of value looks like. None may begin or end inside a longer number or word.
 PATTERNS = {
-    "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+",
-    "secret": r"\bAKIA[A-Z0-9]{16}\b|\bpassword=\S++|\b(?:token|api_key|secret) = \"[^\"\s]++",
+    "email": r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
+    "secret": r"\bAKIA[A-Z0-9]{16}\b|\bBearer [\w.~+/=-]{16,}+|\bpassword=\S++|\b(?:token|api_key|secret) = \"[^\"\s]++|\b(?i:token|api_key|secret|password) ?= ?\"?[^\"\s]{8,}+",
     "card": r"(?<!\d)(?<!\d[.-])\d(?:[ -]?\d){12,18}(?!-?\d)",
     "phone": r"(?<!\w)\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\d)|(?<![\d(])(?:1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)|(?<!\w)\+[2-9]\d{0,2}(?:[ .-]?\d{2,4}){2,5}(?!\d)",
     "person_number": r"(?<![\d-])(?!000|666|9)\d{3}-(?!00)\d\d-(?!0000)\d{4}(?![\d-])",
@@ -33,10 +33,10 @@ PATTERNS = {
 }
 
 #: What a secret's match begins with and keeps.
-_NAMED = r"^(?:AKIA|password=|(?:token|api_key|secret) = \")"
+_NAMED = r"^(?:AKIA|Bearer |(?i:token|api_key|secret|password) ?= ?\"?)"
 
 #: Found in every text that holds a match of ``PATTERNS``, and quicker to look for.
-_HINT = r"\d[ .-]?\d|@|AKIA|password=|(?:token|api_key|secret) = \""
+_HINT = r"\d[ .-]?\d|@|AKIA|Bearer |(?i:token|api_key|secret|password) ?="
 
 
 def _digest(key: str, *parts: Column) -> Column:
