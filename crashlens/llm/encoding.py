@@ -46,7 +46,12 @@ def byte_letters() -> dict[int, str]:
 
 
 class Memory(dict):
-    """Remembers what ``make`` returns for up to twice ``limit`` keys, and those asked for lately at least."""
+    """Remembers what ``make`` returns for up to twice ``limit`` keys, and those asked for lately at least.
+
+    Texts of more than ``LONGEST`` characters aren't remembered, so the limit bounds the memory taken as well.
+    """
+
+    LONGEST = 48
 
     def __init__(self, make, limit: int):
         super().__init__()
@@ -56,6 +61,8 @@ class Memory(dict):
         value = self.older.get(key)
         if value is None:
             value = self.make(key)
+            if isinstance(key, str) and len(key) > self.LONGEST:
+                return value
         if len(self) >= self.limit:
             self.older = dict(self)
             self.clear()
@@ -71,7 +78,7 @@ class TextEncoder:
     these two gets every text whole.
     """
 
-    def __init__(self, definition: bytes, memory: int = 1 << 19):
+    def __init__(self, definition: bytes, memory: int = 1 << 17):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_buffer(definition)

@@ -42,7 +42,7 @@ _R, _LOG_C = _R.astype(np.float32), np.log(_C).astype(np.float32)
 
 def _bags(column: pa.Array, width: int) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
     """Of consecutive texts: the first row, the distinct shingles of each, their counts, and where each text's begin."""
-    for part in texts(column):
+    for part in texts(column, max_bytes=1 << 20):
         runs, total = shingles(*word_hashes(part), width)
         found = [np.unique(runs[lo:hi], return_counts=True) for lo, hi in zip(total, total[1:])]
         ends = np.cumsum([0] + [len(f[0]) for f in found])

@@ -135,7 +135,7 @@ class TokenCounter:
     by the library's own rules first; special strings count as in the library.
     """
 
-    def __init__(self, definition: bytes, memory: int = 1 << 20):
+    def __init__(self, definition: bytes, memory: int = 1 << 17):
         import os
 
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -48,7 +48,7 @@ def _grams(texts: list[str], mask: np.ndarray | None) -> tuple[np.ndarray, np.nd
     return pairs >> _BITS, pairs & ((1 << _BITS) - 1)
 
 
-def _slices(column: pa.Array, max_chars: int = 1 << 20) -> Iterator[tuple[int, list[str]]]:
+def _slices(column: pa.Array, max_chars: int = 1 << 18) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts of a column, about ``max_chars`` together; null as empty."""
     first, held, size = 0, [], 0
     for k, text in enumerate(column):
