@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from crashlens.llm.vector_search import nearest_neighbours
 from crashlens.llm.vectors import vector_rows, whole_steps
 from crashlens.llm.whitening import fit_whitening, identity_error, whiten
 from crashlens.sources.tables import read_table
-from crashlens.sources.workspace import new_attempt, shared_root, work_path
+from crashlens.sources.workspace import new_attempt, shared_root, stage, work_path
 
 
 def tokenizer(name: str) -> str:
@@ -33,8 +34,9 @@ def tokenizer(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that pseudonyms depend on, from the session's settings."""
-    return spark.conf.get("spark.crashlens.pseudonymKey", "set spark.crashlens.pseudonymKey to a secret")
+    """The secret that pseudonyms depend on: the session's setting, or a random one made once for the shared work folder."""
+    key = spark.conf.get("spark.crashlens.pseudonymKey", None)
+    return key or stage(spark, "pseudonym_key", "random", lambda: spark.createDataFrame([(secrets.token_hex(32),)], "key string")).head()["key"]
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,7 +127,7 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     squares = F.zip_with("v", sums, lambda x, s: ((x * model.rows - s).cast("decimal(19,0)") * (x * model.rows - s).cast("decimal(19,0)")).cast("decimal(38,0)"))
     deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda a, b: (a + b).cast("decimal(38,0)")).try_cast("bigint")
     shares = F.array(*[F.lit(float(v / model.total_variance)) for v in model.variances]).cast("array<double>")
-    found = whiten(rows, width, model).select("kept.vec_id", deviation.alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    found = whiten(rows, width, model).select("kept.vec_id", deviation.alias("deviation"), "whitened").select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
     return found.select(
         "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.rows).cast("bigint").alias("n"), "deviation", "whitened",
         F.get(shares, F.col("at")).alias("explained"), F.lit(error).alias("identity_error"),
