@@ -116,8 +116,8 @@ LEARNERS = {
 }
 
 
-#: About how many rows one boosting task learns from; more rows are dealt to more tasks.
-ROWS_PER_PART = 100_000
+#: About how many rows each boosting task holds.
+ROWS_PER_PART = 25_000
 
 
 def boosting_candidates(rounds: int = 200) -> dict[str, Growth]:
