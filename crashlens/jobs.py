@@ -13,7 +13,7 @@ from crashlens.operators import metrics as M
 from crashlens.operators.core import one_per_key
 from crashlens.operators.encoding import scaler_stats
 from crashlens.operators.sampling import stratified_sample, stratified_split, upsample
-from crashlens.plans import dashboard, eda, profiling, registry, reports, roads
+from crashlens.plans import dashboard, eda, profiling, registry, reports, roads, segments
 from crashlens.plans.prepare import Preparation
 from crashlens.plans.reports import ReportingExtract
 from crashlens.schema import SEVERITY_CLASSES
@@ -353,6 +353,10 @@ def severe_threshold_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.threshold_curve(_predictions(spark, data_dir))
 
 
+def evaluate_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.evaluate_by_segment(_predictions(spark, data_dir), read_accidents(spark, data_dir))
+
+
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out F1 per run beside its logged training time and sample size; the best run marked."""
     scores = M.per_class_f1(_predictions(spark, data_dir), SEVERITY_CLASSES)
@@ -420,6 +424,12 @@ def tune_severity_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return tune_all(spark, data_dir)
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.modeling import retrain_and_promote as retrain
+
+    return retrain(spark, data_dir)
+
+
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     from crashlens.plans.modeling import feature_importance as importance
 
@@ -463,6 +473,19 @@ def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_scoring_stream(spark, data_dir)
 
 
+def score_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The severity that the saved boosted-tree model expects of every raw incident; written to a table."""
+    from crashlens.plans.scoring import score_incidents as score
+    from crashlens.plans.scoring import serving_model
+    from crashlens.sources.workspace import new_attempt, work_path
+
+    model, lookup, path = serving_model(spark, data_dir)
+    fills = {r["column"]: r["value"] for r in spark.read.parquet(f"{path}/fill_values").collect()}
+    out = new_attempt(work_path(spark, "predictions", "incidents"))
+    score(read_accidents(spark, data_dir), model, lookup, fills).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     from crashlens.plans.scoring import save_reload_check
 

@@ -37,10 +37,10 @@ from crashlens.operators.boosting import BoostedTrees, Growth, bin_edges, fit_bo
 from crashlens.operators.encoding import encode_columns, label_lookup, scaler_stats
 from crashlens.operators.sampling import class_counts, fold_column, stratified_sample, stratified_split, upsample
 from crashlens.plans.prepare import Preparation
-from crashlens.plans.registry import log_run
+from crashlens.plans.registry import Ledger, leaderboard, log_run, standings
 from crashlens.schema import MODEL_FEATURES, MODEL_TEXT_COLUMNS, SEVERITY_CLASSES
-from crashlens.sources.tables import write_csv
-from crashlens.sources.workspace import latest_complete, new_attempt, path_exists, stage, work_path
+from crashlens.sources.tables import table_path, write_csv
+from crashlens.sources.workspace import input_fingerprint, latest_complete, new_attempt, path_exists, stage, work_path
 
 RESULT_SCHEMA = (
     "model string, best_params string, cv_weighted_f1 double, weighted_f1 double, f1_severity_1 double, "
@@ -130,8 +130,11 @@ def boosting_candidates(rounds: int = 200) -> dict[str, Growth]:
 
 def _tune_boosting(
     folded: DataFrame, n_train: int, folds: int, rounds: int, evaluator: MulticlassClassificationEvaluator
-) -> tuple[BoostedTrees, str, float]:
-    """The candidate with the best mean score over the folds, refitted to all rows; its description and score."""
+) -> tuple[BoostedTrees, str, float | None]:
+    """The candidate with the best mean score over the folds, refitted to all rows; its description and score.
+
+    Without folds, the last candidate and no score.
+    """
     edges = bin_edges(folded, MODEL_FEATURES)
     candidates = boosting_candidates(rounds)
 
@@ -143,6 +146,9 @@ def _tune_boosting(
         model = fit(folded.where(F.col("fold") != fold), n_train * (folds - 1) // folds, candidates[label])
         return evaluator.evaluate(model.transform(folded.where(F.col("fold") == fold)))
 
+    if not folds:
+        last = list(candidates)[-1]
+        return fit(folded, n_train, candidates[last]), last, None
     trials = [(label, fold) for label in candidates for fold in range(folds)]
     with ThreadPoolExecutor(len(trials)) as pool:
         scores = dict(zip(trials, pool.map(score, trials)))
@@ -199,13 +205,15 @@ def training_split(spark: SparkSession, prep: Preparation, sample_rows: int | No
 
 
 def train_severity_model(
-    spark: SparkSession, data_dir: str, name: str, sample_rows: int | None = None, rounds: int = 200
+    spark: SparkSession, data_dir: str, name: str, sample_rows: int | None = None, rounds: int = 200,
+    tuned: bool = True, run_name: str | None = None, run_folder: str = "runs",
 ) -> dict:
     """Sample, split, tune, refit, evaluate, save and log one learner; returns the result row as a dict.
 
     All rows take part, or a class-stratified sample of ``sample_rows``; ``rounds`` is for boosting.
+    Unless ``tuned``, the last of the learner's candidates is fitted without trying the others.
     """
-    cfg = LEARNERS[name]
+    cfg = LEARNERS[name] | ({} if tuned else {"folds": 0})
     prep = Preparation(spark, data_dir)
     split = training_split(spark, prep, sample_rows)
     sample_rows = split.count()
@@ -222,14 +230,14 @@ def train_severity_model(
     fit_rows = _with_weights(fit_rows, counts)
     evaluator = MulticlassClassificationEvaluator(metricName="f1", labelCol="label")
     cv_score = None
-    if cfg["folds"]:
+    if name != "mlp":
         # Few tasks for few rows: training passes over them hundreds of times.
-        fit_rows = fold_column(fit_rows, "Severity", "ID", cfg["folds"]).repartition(1 + n_train // 25_000, "ID").persist()
+        fit_rows = fold_column(fit_rows, "Severity", "ID", cfg["folds"] or 1).repartition(1 + n_train // 25_000, "ID").persist()
     if name == "boosted_trees":
         model, chosen, cv_score = _tune_boosting(fit_rows, n_train, cfg["folds"], rounds, evaluator)
     else:
         pipe, grid, labels = _estimator(name, train, n_train)  # scaled as the rows before upsampling
-        best = 0
+        best = len(grid) - 1
         if cfg["folds"]:
             cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
                                 numFolds=cfg["folds"], parallelism=4, seed=42)
@@ -237,7 +245,7 @@ def train_severity_model(
             best = max(range(len(grid)), key=lambda i: cv_model.avgMetrics[i])
             cv_score, model = float(cv_model.avgMetrics[best]), cv_model.bestModel
         else:
-            model = pipe.fit(fit_rows)
+            model = pipe.fit(fit_rows, grid[best] or None)
         chosen = labels[best]
     fit_rows.unpersist()
     elapsed = time.time() - started
@@ -248,11 +256,13 @@ def train_severity_model(
     )
     model_path = new_attempt(work_path(spark, "models", name))
     save_model(spark, model, model_path, saved_lookup(spark, prep))
+    fills = [(c, v) for c, v in prep.fill_values().items()]
+    spark.createDataFrame(fills, "column string, value double").coalesce(1).write.parquet(f"{model_path}/fill_values")
     scores = M.per_class_f1(pred.withColumn("run_id", F.lit("x")), SEVERITY_CLASSES).first()
     metrics = {"weighted_f1": scores["weighted_f1"], "train_time_sec": elapsed, "sample_size": float(sample_rows)}
     metrics.update({f"f1_severity_{k}": scores[f"f1_severity_{k}"] for k in SEVERITY_CLASSES})
-    run_id = log_run(spark, cfg["run_name"], cfg["type"], {"params": chosen, "cv_folds": str(cfg["folds"])},
-                     metrics, model_path, started=started)
+    run_id = log_run(spark, run_name or cfg["run_name"], cfg["type"], {"params": chosen, "cv_folds": str(cfg["folds"])},
+                     metrics, model_path, started=started, folder=run_folder)
     pred.select(F.lit(run_id).alias("run_id"), "*").write.parquet(work_path(spark, "tracking", "test_predictions",
                                                                            run_id))
     if name == "boosted_trees":
@@ -274,7 +284,7 @@ def trained(spark: SparkSession, data_dir: str, name: str, refresh: bool = False
         r = train_severity_model(spark, data_dir, name)
         return spark.createDataFrame([tuple(r[c.split()[0]] for c in RESULT_SCHEMA.split(", "))], RESULT_SCHEMA)
 
-    return stage(spark, f"trained_{name}", prep_key, build, refresh=refresh)
+    return stage(spark, f"fitted_{name}", prep_key, build, refresh=refresh)
 
 
 def training_report(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -294,6 +304,30 @@ def tune_all(spark: SparkSession, data_dir: str) -> DataFrame:
                                        "sample_rows bigint, is_best boolean")
 
 
+def retrain_and_promote(
+    spark: SparkSession, data_dir: str, model_name: str = "accident-severity-model", threshold: float = 0.75, rounds: int = 200
+) -> DataFrame:
+    """Train the four learners anew, log the runs beside the folder's earlier ones, and register the best run.
+
+    The best of all runs becomes the model's next version, with the alias ``production``, if
+    its weighted F1 is at least ``threshold``; otherwise the registry stays as it is. The next
+    call goes on from this one's runs and versions. Returns the leaderboard, with each run's version.
+    """
+    tables = [table_path(data_dir, name) for name in ("model_runs", "model_registry")]
+    ledger = Ledger(spark, *map(spark.read.parquet, tables), input_fingerprint(spark, *tables))
+    training_split(spark, Preparation(spark, data_dir))  # saved once, before the learners need it
+
+    def train(name: str) -> str:
+        return train_severity_model(spark, data_dir, name, rounds=rounds, tuned=False, run_name=name, run_folder=ledger.run_folder)["run_id"]
+
+    with ThreadPoolExecutor(len(LEARNERS)) as pool:
+        new = list(pool.map(train, LEARNERS))
+    best = leaderboard(ledger.runs()).where("rank = 1").first()
+    if best and best["weighted_f1"] is not None and best["weighted_f1"] >= threshold:
+        ledger.register(model_name, best["run_id"])
+    return standings(ledger.runs(), ledger.registry(), new, model_name)
+
+
 # ------------------------------------------------------------ persistence
 
 

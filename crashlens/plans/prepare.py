@@ -37,7 +37,7 @@ from crashlens.operators.core import (
 )
 from crashlens.operators.quantiles import exact_quantile_values
 from crashlens.schema import CLEAN_DROP_COLUMNS, OUT_OF_RANGE_BOUNDS, RAW_COLUMNS, TIME_COLUMNS
-from crashlens.sources.tables import read_accidents, table_path
+from crashlens.sources.tables import read_accidents, read_accidents_csv, table_path
 from crashlens.sources.workspace import input_fingerprint, stage
 
 log = logging.getLogger("crashlens.prepare")
@@ -69,6 +69,11 @@ def ingest(raw: DataFrame, strict: bool = True) -> DataFrame:
     return one_per_key(typed_incidents(raw.select(*RAW_COLUMNS), strict))
 
 
+def ingest_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed raw stage from the feed's CSV files under ``path``; saved as Parquet, once for the same files."""
+    return stage(spark, "raw_csv", input_fingerprint(spark, path), lambda: ingest(read_accidents_csv(spark, path)))
+
+
 def null_out_of_range(df: DataFrame, bounds=OUT_OF_RANGE_BOUNDS) -> DataFrame:
     """Set values outside ``[lo, hi]`` to null (bounds inclusive; ``None`` means unbounded). Rows stay."""
     updates = {}
@@ -99,8 +104,12 @@ def learn_fill_values(df: DataFrame) -> DataFrame:
 
 
 def apply_fill(df: DataFrame, fill_values: dict[str, float | None]) -> DataFrame:
-    """Fill numbers with the learnt values (integers rounded down), text with ``Unknown``,
-    flags as 0/1 tinyint, then drop rows without a valid start or end time."""
+    """Fill missing values, then drop rows without a valid start or end time."""
+    return fill_missing(df, fill_values).dropna(subset=TIME_COLUMNS)
+
+
+def fill_missing(df: DataFrame, fill_values: dict[str, float | None]) -> DataFrame:
+    """Fill numbers with the learnt values (integers rounded down) and text with ``Unknown``; flags become 0/1 tinyint."""
     int_cols = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.IntegerType, T.LongType))}
     numeric = {}
     for c, v in fill_values.items():
@@ -109,8 +118,7 @@ def apply_fill(df: DataFrame, fill_values: dict[str, float | None]) -> DataFrame
         numeric[c] = int(math.floor(v)) if c in int_cols else float(v)
     out = df.fillna(numeric)
     out = out.fillna("Unknown", subset=string_columns(out))
-    out = out.withColumns({c: F.coalesce(F.col(c).cast("tinyint"), F.lit(0).cast("tinyint")) for c in boolean_columns(out)})
-    return out.dropna(subset=TIME_COLUMNS)
+    return out.withColumns({c: F.coalesce(F.col(c).cast("tinyint"), F.lit(0).cast("tinyint")) for c in boolean_columns(out)})
 
 
 def time_features(df: DataFrame) -> DataFrame:

@@ -9,13 +9,15 @@ never the current production model's score.
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlens.sources.workspace import latest_complete, new_attempt, work_path
+from crashlens.sources.workspace import create_once, glob_paths, new_attempt, work_path
 
 RUN_SCHEMA = (
     "run_id string, experiment string, run_name string, model_type string, status string, "
@@ -80,37 +82,73 @@ def write_table(df: DataFrame, spark: SparkSession, name: str) -> str:
     return path
 
 
-def read_tracked(spark: SparkSession, name: str) -> DataFrame | None:
-    found = latest_complete(spark, work_path(spark, "tracking", name))
-    return spark.read.parquet(found) if found else None
-
-
 def log_run(spark: SparkSession, run_name: str, model_type: str, params: dict[str, str], metrics: dict[str, float],
-            model_path: str | None, experiment: str = "accident-severity-models", started: float | None = None) -> str:
-    """Append one finished run to the run table and return its id."""
+            model_path: str | None, experiment: str = "accident-severity-models", started: float | None = None,
+            folder: str = "runs") -> str:
+    """Append one finished run to the run table in ``folder`` and return its id."""
     run_id = uuid.uuid4().hex
-    import datetime as dt
-
     end = dt.datetime.now()
     begin = dt.datetime.fromtimestamp(started) if started else end
     row = [(run_id, experiment, run_name, model_type, "FINISHED",
             {k: str(v) for k, v in params.items()}, {k: float(v) for k, v in metrics.items() if v is not None},
             model_path, begin, end)]
     df = spark.createDataFrame(row, RUN_SCHEMA)
-    path = work_path(spark, "tracking", "runs", f"{time.time_ns():020d}-{run_id[:8]}")
+    path = work_path(spark, "tracking", folder, f"{time.time_ns():020d}-{run_id[:8]}")
     df.write.mode("errorifexists").parquet(path)
     return run_id
 
 
-def logged_runs(spark: SparkSession) -> DataFrame | None:
-    found = [p for p in _all_runs(spark)]
-    return spark.read.schema(RUN_SCHEMA).parquet(*found) if found else None
-
-
-def _all_runs(spark: SparkSession) -> list[str]:
-    from crashlens.sources.workspace import glob_paths
-
-    return [p.rsplit("/", 1)[0] for p in glob_paths(spark, work_path(spark, "tracking", "runs", "*", "_SUCCESS"))]
+class Ledger:
+    """A run table and a model registry that grow from two given tables and are never rewritten.
+
+    New runs are logged in folders of their own. A version is registered by creating
+    the file of its number, which only one caller can do, so no number is given twice.
+    ``name`` tells ledgers apart.
+    """
+
+    VERSION_SCHEMA = "model_name string, version int, run_id string, registered_at timestamp"
+
+    def __init__(self, spark: SparkSession, runs: DataFrame, registry: DataFrame, name: str):
+        self.spark, self.given_runs, self.given_registry = spark, runs, registry
+        self.run_folder, self.versions = f"ledgers/{name}/runs", work_path(spark, "tracking", "ledgers", name, "versions")
+
+    def runs(self) -> DataFrame:
+        """The given runs and those logged since."""
+        done = glob_paths(self.spark, work_path(self.spark, "tracking", self.run_folder, "*", "_SUCCESS"))
+        if not done:
+            return self.given_runs
+        logged = self.spark.read.schema(RUN_SCHEMA).parquet(*[p.rsplit("/", 1)[0] for p in done])
+        return self.given_runs.unionByName(logged.select(*[F.col(c).cast(t) for c, t in self.given_runs.dtypes]))
+
+    def registry(self) -> DataFrame:
+        """All versions. The last one registered here has the alias ``production``, alone of its model's."""
+        if not glob_paths(self.spark, f"{self.versions}/*"):
+            return self.given_registry
+        added = self.spark.read.schema(self.VERSION_SCHEMA).json(self.versions)
+        latest = added.groupBy("model_name").agg(F.max("version").alias("_latest"))
+        every = self.given_registry.unionByName(added.withColumn("alias", F.lit(None).cast("string")).select(*[F.col(c).cast(t) for c, t in self.given_registry.dtypes]))
+        replaced = (F.col("alias") == "production") & F.col("_latest").isNotNull()
+        alias = F.when(F.col("version") == F.col("_latest"), "production").when(~F.coalesce(replaced, F.lit(False)), F.col("alias"))
+        return every.join(latest, "model_name", "left").withColumn("alias", alias).select(*self.given_registry.columns)
+
+    def register(self, model_name: str, run_id: str) -> int:
+        """Register a run as the model's next version and return its number."""
+        version = 1 + (self.registry().where(F.col("model_name") == model_name).agg(F.max("version")).first()[0] or 0)
+        while True:
+            now = dt.datetime.now(dt.timezone.utc).isoformat()
+            entry = {"model_name": model_name, "version": version, "run_id": run_id, "registered_at": now}
+            if create_once(self.spark, f"{self.versions}/{model_name}-{version:06d}.json", json.dumps(entry)):
+                return version
+            version += 1
+
+
+def standings(runs: DataFrame, registry: DataFrame, new: list[str], model_name: str) -> DataFrame:
+    """The leaderboard, with the runs named in ``new`` marked and each run's highest version of the model."""
+    own = registry.where(F.col("model_name") == model_name).groupBy("run_id").agg(F.max_by(F.struct("version", "alias"), "version").alias("_v"))
+    return leaderboard(runs).join(own, "run_id", "left").select(
+        "rank", "run_id", "run_name", "weighted_f1", F.col("run_id").isin(new).alias("is_new"),
+        F.col("_v.version").cast("int").alias("version"), F.col("_v.alias").alias("alias"),
+    )
 
 
 # Reference SQL (DuckDB): runs of the severity experiment ranked by logged weighted F1.

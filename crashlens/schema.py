@@ -103,6 +103,12 @@ WEATHER_PRESENCE_FIELDS = [
 # Text model features that are label-encoded, in model order.
 MODEL_TEXT_COLUMNS = ["Source", "State", "Timezone", "Wind_Direction", "Weather_Condition", "Sunrise_Sunset"]
 
+# Texts that mean a missing value in CSV files of the feed.
+MISSING_MARKS = [
+    "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA", "NULL", "NaN",
+    "None", "n/a", "nan", "null",
+]
+
 # The 37 model features, in model order (the label Severity follows them).
 MODEL_FEATURES = [
     "Source", "Start_Lat", "Start_Lng", "Distance_mi", "State", "Timezone",

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlens.schema import RAW_COLUMNS, RAW_SCHEMA
+from crashlens.schema import MISSING_MARKS, RAW_COLUMNS, RAW_SCHEMA
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,32 +32,27 @@ def column_name(header: str) -> str:
 
 
 def read_accidents_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The raw feed from header CSV files, bound by header name and typed with ``try_cast``.
+    """The raw feed from header CSV files, with its columns found by header name, in any order.
 
-    Every column is read as text first, so a file whose columns come in any
-    order, or that lacks some, still maps each value to the right column;
-    absent columns are null. Unreadable numbers become null rather than
-    failing the scan. The missing-value tokens ``NA``, ``N/A`` and ``None``
-    count as missing.
+    Quoted text may hold commas, doubled quotes and line breaks and comes back unchanged,
+    unless it is one of the feed's marks for a missing value. Unreadable numbers become null.
+    Raises ValueError if a column is missing; a file whose header differs from the
+    first one's fails the job. As records may span lines, one task reads a whole file.
     """
     raw = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("pathGlobFilter", "*.csv")
-        .option("inferSchema", False)
+        spark.read.options(header=True, multiLine=True, escape='"', enforceSchema=False, inferSchema=False)
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, pathGlobFilter="*.csv")
         .csv(path)
     )
-    present = {column_name(c): c for c in raw.columns}
+    present = {column_name(c): F.col(f"`{c}`") for c in raw.columns}
+    missing = [f.name for f in RAW_SCHEMA.fields if f.name not in present]
+    if missing:
+        raise ValueError(f"the feed lacks the columns {', '.join(missing)}")
     out = []
     for field in RAW_SCHEMA.fields:
-        if field.name in present:
-            c = F.col(f"`{present[field.name]}`")
-            c = F.when(c.isin("", "NA", "N/A", "None", "nan", "NaN"), F.lit(None)).otherwise(c)
-            if field.dataType.simpleString() != "string":
-                c = c.try_cast(field.dataType)
-            out.append(c.alias(field.name))
-        else:
-            out.append(F.lit(None).cast(field.dataType).alias(field.name))
+        text = present[field.name]
+        known = text if field.name == "ID" else F.when(~text.isin("", *MISSING_MARKS), text)
+        out.append(known.try_cast(field.dataType).alias(field.name))
     return raw.select(*out)
 
 

@@ -9,10 +9,13 @@ folder and readers take the newest completed one.
 from __future__ import annotations
 
 import hashlib
+import os
 import time
 import uuid
 from collections.abc import Callable
+from urllib.parse import urlparse
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,6 +53,33 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def create_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file with ``text`` unless it exists; whether it was created.
+
+    Of several callers at once only one succeeds, on local disks and on HDFS. Object
+    stores without an exclusive create need one caller at a time.
+    """
+    if "://" not in path or path.startswith("file:"):
+        local = urlparse(path).path
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            with open(local, "x") as f:
+                f.write(text)
+        except FileExistsError:
+            return False
+        return True
+    p, fs = _hadoop_path(spark, path)
+    try:
+        stream = fs.create(p, False)
+    except Py4JJavaError:
+        if fs.exists(p):
+            return False
+        raise
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    return True
+
+
 def input_fingerprint(spark: SparkSession, *paths: str) -> str:
     """Short digest of the files under ``paths``: names, sizes and modification times."""
     h = hashlib.sha1()

@@ -2,11 +2,13 @@
 
 import json
 
+import pytest
 
 from crashlens.operators.sampling import stratified_sample, stratified_split
 from crashlens.plans.dashboard import PCA_FIELDS, pca_variance
 from crashlens.plans.modeling import boosting_candidates
 from crashlens.plans.scoring import validate_requests
+from crashlens.schema import RAW_COLUMNS, RAW_SCHEMA
 from crashlens.sources.tables import read_accidents_csv, write_csv
 
 
@@ -29,9 +31,23 @@ def test_csv_keeps_edge_spaces(spark, tmp_path):
 
 
 def test_feed_headers_find_their_columns(spark, tmp_path):
-    (tmp_path / "feed.csv").write_text("Temperature(F),ID,Humidity(%),Distance(mi)\n71.5,A-1,40,0.2\n")
+    found = {"Temperature(F)": "71.5", "ID": "A-1", "Humidity(%)": "40", "Distance(mi)": "0.2"}
+    rest = [c for c in RAW_COLUMNS if c not in ("Temperature_F", "ID", "Humidity_pct", "Distance_mi", "City")]
+    (tmp_path / "feed.csv").write_text(",".join([*found, "City", *rest]) + "\n" + ",".join(found.values()) + "," * (len(rest) + 1) + "\n")
     row = read_accidents_csv(spark, str(tmp_path)).head()
     assert (row.ID, row.Temperature_F, row.Humidity_pct, row.Distance_mi, row.City) == ("A-1", 71.5, 40.0, 0.2, None)
+    (tmp_path / "feed.csv").write_text(",".join([*found, *rest]) + "\n")
+    with pytest.raises(ValueError, match="City"):
+        read_accidents_csv(spark, str(tmp_path))
+
+
+def test_csv_text_comes_back_unchanged(spark, tmp_path):
+    """Awkward descriptions, made up for the test; only marks of missing values become null."""
+    texts = ["plain", " edges ", 'a "quoted" word', '"', "back\\slash\\", '\\"', "one\ntwo", "one\r\ntwo", "one\rtwo", "a,b", "größe \xa0", "NA", "n/a ", "", None, "\t", "#no comment", "\n"]
+    rows = [tuple(f"A-{k}" if c == "ID" else t if c == "Description" else None for c in RAW_COLUMNS) for k, t in enumerate(texts)]
+    write_csv(spark.createDataFrame(rows, RAW_SCHEMA).coalesce(2), str(tmp_path / "feed"))
+    back = {r.ID: r.Description for r in read_accidents_csv(spark, str(tmp_path / "feed")).collect()}
+    assert [back[f"A-{k}"] for k in range(len(texts))] == [None if t in ("NA", "") else t for t in texts]
 
 
 def test_samples_keep_the_column_order(spark):
