@@ -504,6 +504,12 @@ def severe_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return baseline_report(spark, data_dir)
 
 
+def yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from crashlens.plans.baseline import yearly_backtest as backtest
+
+    return backtest(read_accidents(spark, data_dir))
+
+
 def grouped_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     from crashlens.plans.baseline import grouped_importance as grouped
 

@@ -3,6 +3,8 @@
 import json
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -230,3 +232,17 @@ def test_request_validation_against_python(spark):
         if vals:
             for name, v in vals.items():
                 assert got[i][name] == v, (i, name)
+
+
+def test_quantiles_by_value_range_equal_a_full_sort(spark, monkeypatch):
+    """Many equal values, few of one column, negative zero and infinities; the short columns' way is switched off."""
+    monkeypatch.setattr("crashlens.operators.quantiles.FEW", 10_000)
+    draw = np.random.default_rng(2)
+    table = pd.DataFrame({
+        "spread": np.exp(5 * draw.normal(size=30_000)), "whole": draw.integers(-3, 4, 30_000).astype(float),
+        "hot": np.where(draw.random(30_000) < 0.7, 0.0, draw.normal(size=30_000)), "few": [1.0, 2.0, 4.0] + [None] * 29_997,
+    })
+    probs = [0.0, 0.01, 0.25, 0.5, 0.99, 1.0]
+    found = {(r["column"], r["q"]): r["value"] for r in exact_quantiles(spark.createDataFrame(table), list(table), probs).collect()}
+    for c in table:
+        assert [found[c, p] for p in probs] == pytest.approx(table[c].quantile(probs).tolist(), rel=1e-12), c
