@@ -47,6 +47,11 @@ def stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return Preparation(spark, data_dir).audit()
 
 
+def preparation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the preparation stages counted: unreadable times, rows and missing values before and after, rows dropped."""
+    return Preparation(spark, data_dir).report()
+
+
 def duration_cap_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return eda.duration_window(Preparation(spark, data_dir).cleaned())
 

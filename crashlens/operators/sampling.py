@@ -2,20 +2,24 @@
 
 Every row gets a 60-bit hash of a salt and its key. Within a class, rows are
 taken in hash order, so the choice depends only on the data, never on how it
-is partitioned. Exact class quotas follow the largest-remainder rule. The
-in-class position comes from ``index_within_group``, which splits a large
-class into many hash buckets instead of ranking it in one task.
+is partitioned. Exact class quotas follow the largest-remainder rule. Samples and
+splits compare each row with the last one of its class's quota. Where every row
+needs its in-class position, it comes from ``index_within_group``, which splits a
+large class into many hash buckets instead of ranking it in one task.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlens.functions.columns import stable_hash
-from crashlens.operators.ranking import index_within_group
+from crashlens.operators.ranking import HASH_BITS, index_within_group
+
+#: Each class's hashes are counted in so many (as a power of two) ranges of equal size.
+RANGE_BITS = 12
 
 
 def class_counts(df: DataFrame, label: str) -> dict:
@@ -38,13 +42,40 @@ def largest_remainder_quotas(counts: dict, total: int) -> dict:
 
 
 def select_by_quota(df: DataFrame, label: str, key: str, quotas: dict, salt: str, flag: str = "_selected") -> DataFrame:
-    """Flag the first ``quotas[class]`` rows of each class in hash order."""
+    """Flag the first ``quotas[class]`` rows of each class in hash order (all rows of a smaller class).
+
+    The last row of each quota is found first: rows are counted by range of hashes, and
+    only the range in which a quota ends is ranked. All other rows are just compared with that
+    row, so the table itself is neither sorted nor shuffled.
+    """
     hashed = df.withColumn("_h", stable_hash(salt, key))
-    indexed = index_within_group(hashed, [label], "_h", key)
+    narrow = hashed.select(F.col(label).alias("_class"), "_h", F.col(key).alias("_key"), F.shiftright("_h", HASH_BITS - RANGE_BITS).alias("_range"))
     quota = F.lit(0)
     for k, q in quotas.items():
-        quota = F.when(F.col(label) == F.lit(k), F.lit(q)).otherwise(quota)
-    return indexed.withColumn(flag, F.col("_idx") < quota).drop("_h", "_idx")
+        quota = F.when(F.col("_class") == F.lit(k), F.lit(q)).otherwise(quota)
+    upto = Window.partitionBy("_class").orderBy("_range")
+    counts = narrow.groupBy("_class", "_range").agg(F.count("*").alias("_n")).withColumn("_before", F.sum("_n").over(upto) - F.col("_n"))
+    ends = counts.where((F.col("_before") < quota) & (quota <= F.col("_before") + F.col("_n"))).collect()
+    last: dict = {}
+    if ends:
+        own = F.lit(False)
+        for r in ends:
+            own = own | ((F.col("_class") == F.lit(r["_class"])) & (F.col("_range") == r["_range"]))
+        place = F.row_number().over(Window.partitionBy("_class").orderBy("_h", "_key"))
+        rest = {r["_class"]: quotas[r["_class"]] - r["_before"] for r in ends}
+        wanted = F.lit(0)
+        for k, n in rest.items():
+            wanted = F.when(F.col("_class") == F.lit(k), F.lit(n)).otherwise(wanted)
+        last = {r["_class"]: r for r in narrow.where(own).withColumn("_place", place).where(F.col("_place") == wanted).collect()}
+    chosen = F.lit(False)
+    for k, q in quotas.items():
+        if k in last:
+            h, name = F.lit(last[k]["_h"]), F.lit(last[k]["_key"])
+            within = (F.col("_h") < h) | ((F.col("_h") == h) & (F.col(key) <= name))
+        else:
+            within = F.lit(q > 0)
+        chosen = F.when(F.col(label) == F.lit(k), within).otherwise(chosen)
+    return hashed.withColumn(flag, chosen).drop("_h")
 
 
 def stratified_sample(df: DataFrame, label: str, key: str, n: int, salt: str = "sample") -> DataFrame:

@@ -21,8 +21,9 @@ from __future__ import annotations
 
 import logging
 import math
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,6 +175,17 @@ def full_features(features: DataFrame) -> DataFrame:
     )
 
 
+def missing_cells(df: DataFrame) -> Column:
+    """How many of a row's values are null, or NaN in floating columns."""
+    floating = set(floating_columns(df))
+    missing = [(F.col(f"`{c}`").isNull() | F.isnan(F.col(f"`{c}`")) if c in floating else F.col(f"`{c}`").isNull()).cast("int") for c in df.columns]
+    return sum(missing[1:], missing[0])
+
+
+def _no_report() -> DataFrame:
+    raise RuntimeError("the stage was written without its report; rebuild it with refresh=True")
+
+
 def stage_summary(df: DataFrame, name: str) -> DataFrame:
     """One row: stage, rows, columns, missing_cells (null, or NaN in floating columns)."""
     floating = set(floating_columns(df))
@@ -204,28 +216,50 @@ class Preparation:
     def _stage(self, name, build, partition_by=None):
         return stage(self.spark, name, self.key, build, refresh=self.refresh, partition_by=partition_by)
 
-    def raw(self) -> DataFrame:
-        def build():
-            return ingest(read_accidents(self.spark, self.data_dir))
+    def _reported_stage(self, name: str, build: Callable[[Observation], DataFrame]) -> DataFrame:
+        """A stage whose builder counts rows in passing; the counts are saved beside it."""
+        seen = Observation()
+        built = []
+
+        def make() -> DataFrame:
+            built.append(name)
+            return build(seen)
 
-        df = self._stage("raw", build)
+        df = self._stage(name, make)
+        if built:
+            counts = [(name, k, float(v)) for k, v in seen.get.items() if v is not None]
+            self._stage(f"{name}_report", lambda: self.spark.createDataFrame(counts, "stage string, measure string, value double").coalesce(1))
         return df
 
-    def unreadable_times(self) -> int:
-        """Incidents whose start or end time could not be read."""
-        return self.raw().where(F.col("Start_Time").isNull() | F.col("End_Time").isNull()).count()
+    def report(self) -> DataFrame:
+        """What the stages counted when they were written: ``stage, measure, value``."""
+        self.features()
+        reports = [self._stage(f"{name}_report", _no_report) for name in ("raw", "cleaned", "features")]
+        return reports[0].unionByName(reports[1]).unionByName(reports[2])
+
+    def raw(self) -> DataFrame:
+        def build(seen: Observation) -> DataFrame:
+            unreadable = F.count_if(F.col("Start_Time").isNull() | F.col("End_Time").isNull())
+            return ingest(read_accidents(self.spark, self.data_dir)).observe(seen, F.count("*").alias("rows"), unreadable.alias("unreadable_times"))
+
+        return self._reported_stage("raw", build)
 
     def fill_values(self) -> dict[str, float | None]:
         table = self._stage("fill_values", lambda: learn_fill_values(pre_fill(self.raw())))
         return {r["column"]: r["value"] for r in table.collect()}
 
     def cleaned(self) -> DataFrame:
-        def build():
+        def build(seen: Observation) -> DataFrame:
             fills = self.fill_values()
             log.info("cleaning fill values: %s", fills)
-            return apply_fill(pre_fill(self.raw()), fills)
+            raw = self.raw()
+            # What will be dropped is counted before it goes, so that one observation serves both sides.
+            timed = F.col("Start_Time").isNotNull() & F.col("End_Time").isNotNull()
+            before = raw.observe(seen, F.count("*").alias("rows_before"), F.sum(missing_cells(raw)).alias("missing_cells_before"),
+                                 F.count_if(timed).alias("rows_after"))
+            return apply_fill(pre_fill(before), fills)
 
-        return self._stage("cleaned", build)
+        return self._reported_stage("cleaned", build)
 
     def duration_cutoff(self) -> float | None:
         def build():
@@ -236,14 +270,16 @@ class Preparation:
         return self._stage("duration_cutoff", build).first()["cutoff"]
 
     def features(self) -> DataFrame:
-        def build():
+        def build(seen: Observation) -> DataFrame:
             cutoff = self.duration_cutoff()
-            timed = time_features(self.cleaned())
-            kept = timed.where((F.col("duration_min") >= 0) & (F.col("duration_min") <= F.lit(cutoff)))
+            kept = (F.col("duration_min") >= 0) & (F.col("duration_min") <= F.lit(cutoff))
+            dropped = F.count("*") - F.count_if(kept)
+            timed = time_features(self.cleaned()).observe(
+                seen, F.count("*").alias("rows_before"), dropped.alias("rows_dropped"), F.max(F.lit(cutoff).cast("double")).alias("duration_cutoff"))
             log.info("duration cutoff %s", cutoff)
-            return kept
+            return timed.where(kept)
 
-        return self._stage("features", build)
+        return self._reported_stage("features", build)
 
     def features_full(self) -> DataFrame:
         return full_features(self.features())
@@ -272,18 +308,3 @@ class Preparation:
             F.coalesce(F.lag("rows").over(w) - F.col("rows"), F.lit(0)).cast("bigint").alias("rows_removed"),
             "missing_cells",
         )
-
-    def cleaning_report(self) -> dict:
-        """Row and missing-cell counts before and after cleaning, plus the feature-stage drop."""
-        raw = stage_summary(self.raw(), "raw").first()
-        cleaned = stage_summary(self.cleaned(), "cleaned").first()
-        features_rows = self.features().count()
-        return {
-            "raw_rows": raw["rows"],
-            "raw_missing_cells": raw["missing_cells"],
-            "unreadable_times": self.unreadable_times(),
-            "cleaned_rows": cleaned["rows"],
-            "cleaned_missing_cells": cleaned["missing_cells"],
-            "duration_cutoff": self.duration_cutoff(),
-            "duration_rows_dropped": cleaned["rows"] - features_rows,
-        }

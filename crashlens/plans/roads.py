@@ -122,9 +122,12 @@ def map_layer(roads: DataFrame, metric: str = "Weighted_Danger") -> DataFrame:
 
 
 def export_ranked(roads: DataFrame, path: str, metric: str = "Weighted_Danger") -> DataFrame:
-    """Write every road, ranked, as one downloadable CSV file in rank order; return the ranked table."""
+    """Write every road, ranked, as CSV files whose names and rows are in rank order; return the ranked table.
+
+    Each task writes its range of ranks, so few roads make one file.
+    """
     ranked = rank_roads(roads, metric).select("rank", *ROAD_COLUMNS)
-    write_csv(ranked.orderBy("rank"), path, single_file=True)
+    write_csv(ranked.orderBy("rank"), path)
     return ranked
 
 

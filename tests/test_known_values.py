@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlens.functions.calendar import day_name, month_name, part_of_day, time_bin, weekday_index
-from crashlens.functions.columns import minutes_between, parse_time, strip_edges
+from crashlens.functions.columns import minutes_between, parse_time, stable_hash, strip_edges
 from crashlens.operators import metrics as M
 from crashlens.operators.quantiles import exact_quantiles
 from crashlens.operators.ranking import global_rank, index_within_group
-from crashlens.operators.sampling import largest_remainder_quotas, stratified_sample, stratified_split, upsample
+from crashlens.operators.sampling import largest_remainder_quotas, select_by_quota, stratified_sample, stratified_split, upsample
 from crashlens.operators.stats import chi_square_table, pairwise_correlation, two_proportion_z, welch_from_moments
-from crashlens.plans.prepare import null_out_of_range
+from crashlens.plans.prepare import Preparation, null_out_of_range, stage_summary
 from crashlens.plans.registry import promotion
 from crashlens.plans.reports import collapse, top_labels
 from crashlens.plans.roads import aggregate_roads
@@ -246,3 +246,25 @@ def test_quantiles_by_value_range_equal_a_full_sort(spark, monkeypatch):
     found = {(r["column"], r["q"]): r["value"] for r in exact_quantiles(spark.createDataFrame(table), list(table), probs).collect()}
     for c in table:
         assert [found[c, p] for p in probs] == pytest.approx(table[c].quantile(probs).tolist(), rel=1e-12), c
+
+
+def test_quotas_take_the_first_rows_in_hash_order(spark):
+    rows = spark.range(5000).selectExpr("concat('A-', id) AS ID", "CAST(IF(id % 50 = 0, 3, id % 2) AS int) AS Severity")
+    quotas = {0: 700, 1: 0, 3: 10_000}
+    found = select_by_quota(rows, "Severity", "ID", quotas, "any")
+    assert found.columns == ["ID", "Severity", "_selected"]
+    ranked = index_within_group(rows.withColumn("_h", stable_hash("any", "ID")), ["Severity"], "_h", "ID").collect()
+    assert {r.ID for r in found.where("_selected").collect()} == {r.ID for r in ranked if r._idx < quotas[r.Severity]}
+    assert select_by_quota(rows.limit(0), "Severity", "ID", quotas, "any").count() == 0
+
+
+def test_preparation_stages_report_what_they_counted(spark, data_root):
+    stages = Preparation(spark, f"{data_root}/odd")
+    found = {(r.stage, r.measure): r.value for r in stages.report().collect()}
+    raw, cleaned, features = stages.raw(), stages.cleaned(), stages.features()
+    assert found["raw", "rows"] == found["cleaned", "rows_before"] == raw.count()
+    assert found["raw", "unreadable_times"] == raw.where("Start_Time IS NULL OR End_Time IS NULL").count() > 0
+    assert found["cleaned", "missing_cells_before"] == stage_summary(raw, "raw").first()["missing_cells"] > 0
+    assert found["cleaned", "rows_after"] == found["features", "rows_before"] == cleaned.count()
+    assert found["features", "rows_dropped"] == cleaned.count() - features.count() > 0
+    assert found["features", "duration_cutoff"] == stages.duration_cutoff()
