@@ -17,8 +17,8 @@ from crashlens.plans import dashboard, eda, profiling, registry, reports, roads,
 from crashlens.plans.prepare import Preparation
 from crashlens.plans.reports import ReportingExtract
 from crashlens.schema import SEVERITY_CLASSES
-from crashlens.sources.workspace import shared_root
-from crashlens.sources.tables import first_rows, read_accidents, read_table
+from crashlens.sources.tables import first_rows, read_accidents, read_table, table_path
+from crashlens.sources.workspace import input_fingerprint, shared_root, stage
 
 # ---------------------------------------------------------------- preparation
 
@@ -146,7 +146,9 @@ def dashboard_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    return eda.profile_extract(read_accidents(spark, data_dir))
+    """The dashboard's base table; saved once, as each of its tests reads it."""
+    key = input_fingerprint(spark, table_path(data_dir, "accidents"))
+    return stage(spark, "profile", key, lambda: eda.profile_extract(read_accidents(spark, data_dir)))
 
 
 def field_guide(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -155,8 +157,7 @@ def field_guide(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hypothesis tests of every catalogued field against the severe flag, strongest first."""
-    return dashboard.feature_screen(eda.profile_extract(read_accidents(spark, data_dir)),
-                                    read_table(spark, data_dir, "field_catalogue"))
+    return dashboard.feature_screen(profile_extract(spark, data_dir), read_table(spark, data_dir, "field_catalogue"))
 
 
 def signal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

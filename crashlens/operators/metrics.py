@@ -127,19 +127,21 @@ SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY f1 DESC, threshold DES
 
 
 def roc_auc(pred: DataFrame, run: str = "run_id", label: str = "Severity", score: str = "prob_severe",
-            threshold: int = 3) -> DataFrame:
+            threshold: int = 3, ranges: int = 4096) -> DataFrame:
     """Exact ROC AUC per run: share of (positive, negative) pairs ranked correctly, ties counting half.
 
-    Rows are first reduced to counts per (run, distinct score); a running sum
-    of negatives over scores then gives, for each score, the negatives ranked
-    below it. No pair is ever materialised.
+    Rows are first reduced to counts per (run, distinct score). The negatives below each
+    score are those of the lower ones of ``ranges`` ranges of scores and the lower scores
+    of its own range, so no task orders all scores of a run, and no pair is ever made.
     """
     pos = F.col(label) >= threshold
     by_score = pred.groupBy(run, score).agg(
         F.count_if(pos).alias("_p"), F.count_if(~pos).alias("_n")
-    )
-    below = Window.partitionBy(run).orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
-    with_below = by_score.withColumn("_nbelow", F.coalesce(F.sum("_n").over(below), F.lit(0)))
+    ).withColumn("_range", F.coalesce(F.floor(F.col(score) * ranges), F.lit(-1)))  # null scores come first
+    lower = Window.partitionBy(run).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    totals = by_score.groupBy(run, "_range").agg(F.sum("_n").alias("_own")).select(run, "_range", F.coalesce(F.sum("_own").over(lower), F.lit(0)).alias("_lower"))
+    below = Window.partitionBy(run, "_range").orderBy(score).rowsBetween(Window.unboundedPreceding, -1)
+    with_below = by_score.join(totals, [run, "_range"]).withColumn("_nbelow", F.col("_lower") + F.coalesce(F.sum("_n").over(below), F.lit(0)))
     agg = with_below.groupBy(run).agg(
         F.sum("_p").cast("bigint").alias("positives"),
         F.sum("_n").cast("bigint").alias("negatives"),

@@ -167,18 +167,28 @@ def value_counts_long(df: DataFrame, columns: list[str]) -> DataFrame:
     return long.groupBy("column", "value").agg(F.count(F.lit(1)).cast("bigint").alias("count"))
 
 
+def commonest_values(counts: DataFrame, k: int, slices: int = 64) -> DataFrame:
+    """Per column of ``value_counts_long``: its ``k`` commonest values by ``rank``, ties to the smallest, and how many there are.
+
+    Each of ``slices`` groups of a column's values is ranked by itself, and only the first
+    ``k`` of each meet, so no task orders all values of a column.
+    """
+    own = Window.partitionBy("column", "_slice")
+    order = [F.desc("count"), F.asc("value")]
+    first = counts.withColumn("_slice", F.pmod(F.xxhash64("value"), F.lit(slices))).select(
+        "column", "value", "count", F.row_number().over(own.orderBy(*order)).alias("_place"), F.count("*").over(own).alias("_values"),
+    ).where(F.col("_place") <= k)
+    whole = Window.partitionBy("column")
+    return first.select(
+        "column", F.row_number().over(whole.orderBy(*order)).cast("int").alias("rank"), "value", "count",
+        F.sum(F.when(F.col("_place") == 1, F.col("_values"))).over(whole).cast("bigint").alias("distinct"),
+    ).where(F.col("rank") <= k)
+
+
 def categorical_summary(df: DataFrame, exclude: tuple[str, ...] = ("ID", "Description"), k: int = 5) -> DataFrame:
     """Per text column: distinct non-null values and the ``k`` most frequent values with counts."""
     cols = [c for c in string_columns(df) if c not in exclude]
-    counts = value_counts_long(df.select(*cols), cols)
-    per_col = Window.partitionBy("column")
-    top = Window.partitionBy("column").orderBy(F.desc("count"), F.asc("value"))
-    ranked = counts.select(
-        "column", "value", "count",
-        F.count(F.lit(1)).over(per_col).cast("bigint").alias("distinct"),
-        F.row_number().over(top).cast("int").alias("rank"),
-    )
-    return ranked.where(F.col("rank") <= k).select("column", "rank", "value", "count", "distinct")
+    return commonest_values(value_counts_long(df.select(*cols), cols), k)
 
 
 def date_range(df: DataFrame, column: str = "Start_Time") -> DataFrame:
@@ -312,11 +322,7 @@ def impute_values(df: DataFrame, key: str = "ID") -> DataFrame:
     num = [c for c in numeric_columns(unique)]
     txt = [c for c in string_columns(unique) if c != key]
     med = exact_quantiles(unique, num, [0.5]).select("column", F.col("value").alias("num_value"))
-    counts = value_counts_long(unique.select(*txt), txt)
-    best = Window.partitionBy("column").orderBy(F.desc("count"), F.asc("value"))
-    modes = counts.withColumn("_r", F.row_number().over(best)).where(F.col("_r") == 1).select(
-        "column", F.col("value").alias("text_value")
-    )
+    modes = commonest_values(value_counts_long(unique.select(*txt), txt), 1).select("column", F.col("value").alias("text_value"))
     spark = df.sparkSession
     names = spark.createDataFrame(
         [(c, "median") for c in num] + [(c, "mode") for c in txt], "column string, kind string"
@@ -351,3 +357,17 @@ DISTINCT_STATES_SQL = r"""
 SELECT CAST(row_number() OVER (ORDER BY State) AS INTEGER) AS position, State
 FROM (SELECT DISTINCT State FROM accidents WHERE State IS NOT NULL)
 """
+
+# Reference SQL (DuckDB): the five commonest values of each text column, and the number of its distinct values.
+CATEGORICAL_SUMMARY_SQL = r"""
+WITH long AS (
+  UNPIVOT (
+    SELECT Source, Start_Time, End_Time, Street, City, County, State, Zipcode, Country, Timezone, Airport_Code, Weather_Timestamp,
+           Wind_Direction, Weather_Condition, Sunrise_Sunset, Civil_Twilight, Nautical_Twilight, Astronomical_Twilight
+    FROM accidents)
+  ON COLUMNS(*) INTO NAME "column" VALUE "value"
+), counts AS (SELECT "column", "value", count(*) AS "count" FROM long GROUP BY ALL)
+SELECT "column", CAST(row_number() OVER (PARTITION BY "column" ORDER BY "count" DESC, "value") AS INTEGER) AS rank,
+       "value", "count", count(*) OVER (PARTITION BY "column") AS "distinct"
+FROM counts QUALIFY rank <= 5
+"""
