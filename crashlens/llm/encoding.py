@@ -78,7 +78,7 @@ class TextEncoder:
     these two gets every text whole.
     """
 
-    def __init__(self, definition: bytes, memory: int = 1 << 17):
+    def __init__(self, definition: bytes, memory: int = 1 << 19):
         from tokenizers import Tokenizer
 
         self.library = Tokenizer.from_buffer(definition)
@@ -133,11 +133,11 @@ class TextEncoder:
         return np.frombuffer(self.encode_bytes(text or ""), dtype=self.dtype)
 
 
-_ENCODERS: dict[str, TextEncoder] = {}
+_ENCODERS: dict[tuple[str, int], TextEncoder] = {}
 
 
-def encoder(path: str) -> TextEncoder:
-    """The encoder of a vocabulary file, made once in each Python process."""
-    if path not in _ENCODERS:
-        _ENCODERS[path] = TextEncoder(read_file(path))
-    return _ENCODERS[path]
+def encoder(path: str, memory: int = 1 << 19) -> TextEncoder:
+    """The encoder of a vocabulary file that remembers about ``memory`` words, made once in each Python process."""
+    if (path, memory) not in _ENCODERS:
+        _ENCODERS[path, memory] = TextEncoder(read_file(path), memory)
+    return _ENCODERS[path, memory]

@@ -126,7 +126,8 @@ _NAMES = ["id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "of
 
 
 def pack_documents(
-    docs: DataFrame, vocabulary: str, end_id: int, width: int = 2048, id_column: str = "doc_id", buffer_ids: int = 1 << 20
+    docs: DataFrame, vocabulary: str, end_id: int, width: int = 2048, id_column: str = "doc_id", buffer_ids: int = 1 << 20,
+    memory: int = 1 << 19,
 ) -> DataFrame:
     """Pack all rows of ``docs`` into sequences of at most ``width`` ids; one row per piece of a document.
 
@@ -135,12 +136,13 @@ def pack_documents(
     ``doc_tokens``, ``sequence_id`` and ``offset`` in the sequence. A null or empty
     text is packed as its end mark alone; repeated rows and null ids are packed
     each for itself. Every partition is packed where it is read, in its order and
-    through a buffer of about ``buffer_ids`` ids, so nothing is shuffled.
+    through a buffer of about ``buffer_ids`` ids, so nothing is shuffled. Each worker
+    remembers the ids of about ``memory`` words.
     """
     kind = docs.schema[id_column].dataType.simpleString()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(vocabulary)
+        encode = encoder(vocabulary, memory)
         stream, number = _Stream(width, sentence_marks(encode)), TaskContext.get().partitionId() << 40
         end, key_type = np.asarray([end_id], encode.dtype), None
 
