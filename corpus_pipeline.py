@@ -42,8 +42,11 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents' tokens in training sequences, one row per piece."""
-    return pack_documents(docs, queries.tokenizer("byte_bpe_50k.json"), 1)
+    """The documents' tokens in training sequences, one row per piece.
+
+    Few words are remembered, as the same workers serve all stages.
+    """
+    return pack_documents(docs, queries.tokenizer("byte_bpe_50k.json"), 1, memory=1 << 17)
 
 
 STAGES = [
