@@ -106,7 +106,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     """All embeddings, in steps of 1/256, as codes of 16 parts, with their errors and those of all vectors of their label."""
     rows, width = vector_rows(read_table(spark, data_dir, "embeddings"), "embedding", ["vec_id", "label"])
-    rows = whole_steps(rows, 256)
+    rows = whole_steps(rows, 256, most=1 << 27)  # so that squared distances fit a long
     books = fit_codebooks(rows, width, ["vec_id"])
     shared_root(spark)
     coded = with_group_total(encode_vectors(rows, width, books).checkpoint(), "label", "error", "label_error")

@@ -110,7 +110,7 @@ def nearest_neighbours(
     # Neighbouring cells share a block; a cell with more rows than a block holds is spread over several.
     block_of = (np.cumsum(copies) - copies) // block_rows
     spread = np.maximum(1, -(-copies // block_rows))
-    enough = int(np.ceil(visit * sizes.sum()))
+    enough = max(int(np.ceil(visit * sizes.sum())), 64 * (k + 1))  # of few vectors, all are visited
     index = spark.sparkContext.broadcast((MultiIndex(*halves, sizes), block_of, spread))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from crashlens.llm.fingerprints import digests, fingerprint, likeness, likenesses, triplet_counts
 from crashlens.llm.vector_codes import Codebooks, encode_vectors, fit_codebooks, with_group_total
+from crashlens.llm.vector_search import nearest_neighbours
 from crashlens.llm.vectors import vector_rows, whole_steps
 from crashlens.llm.whitening import fit_whitening, identity_error, whiten
 
@@ -123,3 +124,13 @@ def test_fingerprints_of_null_empty_and_equal_texts(spark):
     near = [r[0] for r in pairs.coalesce(1).select(likeness(F.col("a"), F.col("b"))).collect()]
     assert near[0] == 1 and near[1] < 0.3 and near[2] is None
     assert rows.limit(0).select(fingerprint(F.col("text"))).count() == 0
+
+
+@pytest.mark.parametrize("n", [2, 15, 30])
+def test_few_vectors_find_all_their_neighbours(spark, n):
+    v = np.random.default_rng(n).normal(size=(n, 6))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], "vec_id bigint, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") % 5 == 0).toPandas().sort_values(["query_id", "rank"])
+    for q in range(0, n, 5):
+        wanted = [i for i in np.argsort(-(v @ v[q]), kind="stable") if i != q][:20]
+        assert found[found["query_id"] == q]["vec_id"].tolist() == wanted
