@@ -13,8 +13,8 @@ predictions are written with the run id.
 
 Boosted trees come from ``crashlens.operators.boosting``: hundreds of rounds take
 Spark ML's learner several jobs for each tree level. Their leaf limits of 31 and 63
-are depth limits of 5 and 6. The neural network uses Spark's multilayer
-perceptron (L-BFGS, sigmoid hidden layers) for at most 30 iterations.
+are depth limits of 5 and 6. The neural network comes from
+``crashlens.operators.perceptron``: Spark ML's has neither mini-batches nor early stopping.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 from crashlens.operators import metrics as M
 from crashlens.operators.boosting import BoostedTrees, Growth, bin_edges, fit_boosted_trees
 from crashlens.operators.encoding import encode_columns, label_lookup, scaler_stats
+from crashlens.operators.perceptron import Perceptron, Training, fit_perceptron, fit_scale
 from crashlens.operators.sampling import class_counts, fold_column, stratified_sample, stratified_split, upsample
 from crashlens.plans.prepare import Preparation
 from crashlens.plans.registry import Ledger, leaderboard, log_run, standings
@@ -157,6 +158,16 @@ def _tune_boosting(
     return fit(folded, n_train, candidates[best]), best, means[best]
 
 
+def _train_network(train: DataFrame, counts: dict[int, int]) -> tuple[Perceptron, str]:
+    """The network trained on equally many rows of every class, and its description."""
+    how = Training()
+    draws = upsample(train.select("ID", "Severity"), "Severity", "ID").select("ID", "draw")
+    rows = draws.join(train, "ID").withColumn("label", F.col("Severity") - 1)
+    n_rows = max(counts.values(), default=0) * len(counts)
+    model = fit_perceptron(rows, MODEL_FEATURES, len(SEVERITY_CLASSES), fit_scale(train, MODEL_FEATURES), how, n_rows, "ID", "draw")
+    return model, f"hidden_layers={how.hidden}, learning_rate={how.rate}, max_epochs={how.epochs}, epochs={len(model.accuracy)}"
+
+
 def _estimator(name: str, train: DataFrame, n_train: int):
     """The pipeline, the parameter grid and its descriptions, of a learner of Spark ML."""
     if name == "logistic_regression":
@@ -172,11 +183,6 @@ def _estimator(name: str, train: DataFrame, n_train: int):
         grid = ParamGridBuilder().addGrid(rf.numTrees, [100, 200]).addGrid(rf.maxDepth, [10, 15]).build()
         labels = [f"n_estimators={t}, max_depth={d}" for t in (100, 200) for d in (10, 15)]
         return pipe, grid, labels
-    if name == "mlp":
-        mlp = MultilayerPerceptronClassifier(layers=[len(MODEL_FEATURES), 128, 64, 4], maxIter=30, stepSize=0.001,
-                                             seed=42, labelCol="label")
-        pipe = Pipeline(stages=[_population_scaler(train, MODEL_FEATURES), _assembler(scaled=True), mlp])
-        return pipe, [{}], ["hidden_layers=(128, 64), learning_rate=0.001, max_iter=30"]
     raise ValueError(f"unknown learner {name}")
 
 
@@ -222,21 +228,18 @@ def train_severity_model(
     counts = class_counts(train, "Severity")
     n_train = sum(counts.values())
     started = time.time()
-    if name == "mlp":
-        draws = upsample(train.select("ID", "Severity"), "Severity", "ID")
-        fit_rows = draws.join(train.drop("Severity"), "ID").select(*train.columns)
-    else:
-        fit_rows = train
-    fit_rows = _with_weights(fit_rows, counts)
+    fit_rows = _with_weights(train, counts)
     evaluator = MulticlassClassificationEvaluator(metricName="f1", labelCol="label")
     cv_score = None
     if name != "mlp":
         # Few tasks for few rows: training passes over them hundreds of times.
         fit_rows = fold_column(fit_rows, "Severity", "ID", cfg["folds"] or 1).repartition(1 + n_train // 25_000, "ID").persist()
-    if name == "boosted_trees":
+    if name == "mlp":
+        model, chosen = _train_network(train, counts)
+    elif name == "boosted_trees":
         model, chosen, cv_score = _tune_boosting(fit_rows, n_train, cfg["folds"], rounds, evaluator)
     else:
-        pipe, grid, labels = _estimator(name, train, n_train)  # scaled as the rows before upsampling
+        pipe, grid, labels = _estimator(name, train, n_train)
         best = len(grid) - 1
         if cfg["folds"]:
             cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=evaluator, foldCol="fold",
@@ -331,19 +334,24 @@ def retrain_and_promote(
 # ------------------------------------------------------------ persistence
 
 
-def save_model(spark: SparkSession, model: PipelineModel | BoostedTrees, path: str, lookup: DataFrame) -> None:
+#: The folder in which each of the library's own models is saved; Spark ML's go to ``pipeline``.
+OWN_MODELS = {"trees": BoostedTrees, "network": Perceptron}
+
+
+def save_model(spark: SparkSession, model: PipelineModel | BoostedTrees | Perceptron, path: str, lookup: DataFrame) -> None:
     """Save the fitted model with its label lookup and feature order."""
-    if isinstance(model, BoostedTrees):
-        model.save(spark, f"{path}/trees")
+    own = next((folder for folder, kind in OWN_MODELS.items() if isinstance(model, kind)), None)
+    if own:
+        model.save(spark, f"{path}/{own}")
     else:
         model.write().save(f"{path}/pipeline")
     lookup.write.parquet(f"{path}/lookup")
     spark.createDataFrame([(json.dumps(MODEL_FEATURES),)], "feature_order string").write.parquet(f"{path}/order")
 
 
-def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel | BoostedTrees, DataFrame, list[str]]:
-    boosted = path_exists(spark, f"{path}/trees")
-    model = BoostedTrees.load(spark, f"{path}/trees") if boosted else PipelineModel.load(f"{path}/pipeline")
+def load_model(spark: SparkSession, path: str) -> tuple[PipelineModel | BoostedTrees | Perceptron, DataFrame, list[str]]:
+    own = next((folder for folder in OWN_MODELS if path_exists(spark, f"{path}/{folder}")), None)
+    model = OWN_MODELS[own].load(spark, f"{path}/{own}") if own else PipelineModel.load(f"{path}/pipeline")
     lookup = spark.read.parquet(f"{path}/lookup")
     order = json.loads(spark.read.parquet(f"{path}/order").first()["feature_order"])
     return model, lookup, order
