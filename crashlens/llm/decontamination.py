@@ -20,26 +20,90 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashlens.llm.words import FOLD, hash_word, texts, word_hashes
+from crashlens.llm.words import texts, word_hashes
 from crashlens.sources.workspace import new_attempt, work_path
 
+MATCHES = "shard bigint, row int, hits array<int>, items array<string>, near_items array<string>"
 
-class Passage(NamedTuple):
-    """A run of item words: their hashes with their offsets, rarest first, its length and the items that hold it."""
 
-    terms: list[tuple[int, int]]
-    length: int
-    items: list[str]
+class Passages(NamedTuple):
+    """Runs of item words, one in each row: their hashes and places in the run, rarest first; how many words it has
+    (what follows them is padding); and the items that hold run ``k``, as positions in ``names`` from
+    ``ends[k]`` up to ``ends[k + 1]`` in ``owners``."""
 
+    terms: np.ndarray
+    offsets: np.ndarray
+    lengths: np.ndarray
+    ends: np.ndarray
+    owners: np.ndarray
+    names: list[str]
 
-def item_windows(items: list[tuple[str, str]], width: int) -> dict[tuple[str, ...], list[str]]:
-    """Every run of ``width`` words of the items' texts with the ids of its items; a shorter text is one run."""
-    found = defaultdict(set)
-    for item, text in items:
-        words = tuple(w.decode() for w in (text or "").encode().translate(FOLD).split())
-        for k in range(max(1, len(words) - width + 1) if words else 0):
-            found[words[k : k + width]].add(item)
-    return {words: sorted(ids) for words, ids in found.items()}
+    def items(self, k: int) -> list[str]:
+        return [self.names[i] for i in self.owners[self.ends[k] : self.ends[k + 1]]]
+
+
+class Postings(NamedTuple):
+    """A shard's terms (sorted hashes) and the ascending places of each: up to ``ends`` of the term, from that of the one before."""
+
+    terms: np.ndarray
+    ends: np.ndarray
+    places: np.ndarray
+
+    def find(self, terms: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the given terms stand among the shard's, and whether they do."""
+        if not len(self.terms):
+            return np.zeros(terms.shape, np.int64), np.zeros(terms.shape, bool)
+        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
+        return at, self.terms[at] == terms
+
+    def of(self, at: int) -> np.ndarray:
+        return self.places[self.ends[at - 1] if at else 0 : self.ends[at]]
+
+
+def distinct_terms(items: DataFrame) -> np.ndarray:
+    """The sorted hashes of all words of the items' texts, 8 bytes each."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in texts(batch["text"]):
+                yield pa.RecordBatch.from_arrays([pa.array(np.unique(word_hashes(piece)[0]).view(np.int64))], ["term"])
+
+    return np.sort(items.select("text").mapInArrow(hashed, "term bigint").distinct().toArrow()["term"].to_numpy().view(np.uint64))
+
+
+def item_passages(items: pa.Table, width: int, terms: np.ndarray, counts: np.ndarray) -> Passages:
+    """Every run of ``width`` words of the items' texts; a shorter text is one run.
+
+    ``counts`` says how often each of the sorted ``terms`` occurs in the index; runs with a word that
+    never does are left out.
+    """
+    names = sorted(set(items["item"].to_pylist()))
+    number = {name: k for k, name in enumerate(names)}
+    item = np.array([number[name] for name in items["item"].to_pylist()], np.int64)
+    rows = [np.zeros((0, width + 2), np.uint64)]  # length, hashes, item
+    for piece in texts(items["text"]):
+        hashes, before = word_hashes(piece)
+        for k, (lo, hi) in enumerate(zip(before, before[1:]), piece.first):
+            if hi > lo:
+                runs = np.lib.stride_tricks.sliding_window_view(hashes[lo:hi], min(width, hi - lo))
+                row = np.zeros((len(runs), width + 2), np.uint64)
+                row[:, 0], row[:, 1 : 1 + runs.shape[1]], row[:, -1] = runs.shape[1], runs, item[k]
+                rows.append(row)
+    held = np.unique(np.concatenate(rows), axis=0)  # sorted, so that the items of a run are neighbours
+    first = np.ones(len(held), bool)
+    first[1:] = (held[1:, :-1] != held[:-1, :-1]).any(axis=1)
+    starts = np.flatnonzero(first)
+    lengths, words = held[starts, 0].astype(np.int32), held[starts, 1:-1]
+    at = np.minimum(np.searchsorted(terms, words), max(0, len(terms) - 1))
+    frequency = np.where(terms[at] == words, counts[at], 0) if len(terms) else np.zeros(words.shape, np.int64)
+    frequency[np.arange(width) >= lengths[:, None]] = np.iinfo(np.int64).max  # padding goes last
+    order = np.argsort(frequency, axis=1, kind="stable")
+    found = frequency.min(axis=1, initial=np.iinfo(np.int64).max) > 0
+    sizes = np.diff(np.append(starts, len(held)))
+    return Passages(
+        np.take_along_axis(words, order, axis=1)[found], order[found].astype(np.int32), lengths[found],
+        np.concatenate([[0], np.cumsum(sizes[found])]), held[np.repeat(found, sizes), -1].astype(np.int32), names,
+    )
 
 
 def build_index(docs: DataFrame, terms: np.ndarray, gap: int, folder: str, id_column: str, shard_words: int = 1 << 22) -> DataFrame:
@@ -121,22 +185,23 @@ def _follows(places: np.ndarray, wanted: np.ndarray, slop: int) -> tuple[np.ndar
     return close, (exact < len(places)) & (places[np.minimum(exact, len(places) - 1)] == wanted)
 
 
-def find_passages(passages: list[Passage], postings: dict[int, np.ndarray], slop: int) -> Iterator[tuple[Passage, np.ndarray, np.ndarray]]:
-    """Each passage with the places where its words stand within ``slop`` of their order, and which of these are exact."""
-    for passage in passages:
-        (term, offset), *others = passage.terms
-        if term not in postings:
-            continue
-        start = postings[term].astype(np.int64) - offset
+def find_passages(passages: Passages, postings: Postings, slop: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each passage found, with the places where its words stand within ``slop`` of their order, and which of these are exact."""
+    left = np.arange(len(passages.lengths))
+    for rank in range(passages.terms.shape[1]):  # only passages whose words all occur in the shard are looked at
+        left = left[(rank >= passages.lengths[left]) | postings.find(passages.terms[left, rank])[1]]
+    for k in left.tolist():
+        at = postings.find(passages.terms[k, : passages.lengths[k]])[0].tolist()
+        offsets = passages.offsets[k].tolist()
+        start = postings.of(at[0]).astype(np.int64) - offsets[0]
         exact = np.ones(len(start), bool)
-        for term, offset in others:
-            if term not in postings or not len(start):
-                start = start[:0]
-                break
-            near, same = _follows(postings[term], start + offset, slop)
+        for term, offset in zip(at[1:], offsets[1:]):
+            near, same = _follows(postings.of(term), start + offset, slop)
             start, exact = start[near], (exact & same)[near]
+            if not len(start):
+                break
         if len(start):
-            yield passage, start, exact
+            yield k, start, exact
 
 
 def match_benchmark(
@@ -146,7 +211,7 @@ def match_benchmark(
     slop: int = 2,
     id_column: str = "doc_id",
     item_column: str = "item_id",
-    block_bytes: int = 32 << 20,
+    block_bytes: int = 1 << 20,
 ) -> DataFrame:
     """Per row of ``docs``: its id, ``n_words``, ``n_hit``, ``items`` and ``near_items``.
 
@@ -154,8 +219,9 @@ def match_benchmark(
     words of a benchmark text (all its words, if it has fewer), ``items`` lists the
     ids of these texts as sorted strings, and ``near_items`` those whose words stand
     within ``slop`` places of their order. Null texts have no words; benchmark rows
-    with a null id take no part; repeated rows each get a row. A benchmark of more
-    than ``block_bytes`` is searched in blocks of that size, against the same index.
+    with a null id take no part; repeated rows each get a row. The benchmark is searched
+    in blocks of about ``block_bytes``, one after another against the same index, so that
+    no process holds more than one block and the hashes of the benchmark's different words.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_column].dataType.simpleString()
@@ -163,29 +229,19 @@ def match_benchmark(
     total = items.agg(F.sum(F.octet_length("text"))).head()[0] or 0
     blocks = 1 + int(total) // block_bytes
     in_block = F.pmod(F.xxhash64("item", "text"), F.lit(blocks))
-    windows = []
-    for k in range(blocks):
-        windows.append(item_windows([tuple(r) for r in items.filter(in_block == k).collect()], width))
-    hashes = {w: hash_word(w) for block in windows for words in block for w in words}
-    terms = np.unique(np.fromiter(hashes.values(), dtype=np.uint64, count=len(hashes)))
+    terms = distinct_terms(items)
     index = build_index(docs, terms, width + 2 * slop, work_path(spark, "postings"), id_column)
 
     ends = F.col("ends")
-    counts = (
-        index.select(F.explode(F.transform("terms", lambda t, i: F.struct(t.alias("term"), (ends[i] - F.when(i > 0, ends[F.greatest(i - 1, F.lit(0))]).otherwise(0)).alias("n")))).alias("t"))
-        .groupBy("t.term").agg(F.sum("t.n").alias("n")).collect()
-    )
-    frequency = {r["term"]: r["n"] for r in counts}
-    found = None
-    for block in windows:
-        passages = []
-        for words, ids in block.items():
-            order = [(int(np.uint64(hashes[w]).astype(np.int64)), offset) for offset, w in enumerate(words)]
-            order.sort(key=lambda t: frequency.get(t[0], 0))
-            if frequency.get(order[0][0]):
-                passages.append(Passage(order, len(words), ids))
-        part = _search(index, passages, slop)
-        found = part if found is None else found.unionByName(part)
+    sizes = F.transform("terms", lambda t, i: F.struct(t.alias("term"), (ends[i] - F.when(i > 0, ends[F.greatest(i - 1, F.lit(0))]).otherwise(0)).alias("n")))
+    totals = index.select(F.explode(sizes).alias("t")).groupBy("t.term").agg(F.sum("t.n").alias("n")).toArrow()
+    counts = np.zeros(len(terms), np.int64)
+    counts[np.searchsorted(terms, totals["term"].to_numpy().view(np.uint64))] = totals["n"].to_numpy()
+    matches = new_attempt(work_path(spark, "passages"))
+    for k in range(blocks):
+        block = items.filter(in_block == k).toArrow()
+        _search(index, item_passages(block, width, terms, counts), slop, matches)
+    found = spark.read.schema(MATCHES).parquet(matches)
     merged = found.groupBy("shard", "row").agg(
         F.size(F.array_distinct(F.flatten(F.collect_list("hits")))).cast("bigint").alias("n_hit"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"),
@@ -204,26 +260,27 @@ def match_benchmark(
     )
 
 
-def _search(index: DataFrame, passages: list[Passage], slop: int) -> DataFrame:
-    """Per document with a match: its shard and row there, the words hit, and the items found."""
+def _search(index: DataFrame, passages: Passages, slop: int, folder: str) -> None:
+    """Add to ``folder``, per document with a match: its shard and row there, the words hit, and the items found."""
     sent = index.sparkSession.sparkContext.broadcast(passages)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        passages = sent.value
         for batch in batches:
             for k in range(batch.num_rows):
                 terms, ends, places, before = (
                     batch[c][k].values.to_numpy() for c in ("terms", "ends", "places", "before")
                 )
-                lists = {t: places[lo:hi] for t, lo, hi in zip(terms.tolist(), [0, *ends[:-1].tolist()], ends.tolist())}
                 hits, exact_items, near_items = defaultdict(list), defaultdict(set), defaultdict(set)
-                for passage, start, exact in find_passages(sent.value, lists, slop):
-                    at = start + passage.terms[0][1]  # the first term's own place lies inside the document
+                for run, start, exact in find_passages(passages, Postings(terms.view(np.uint64), ends, places), slop):
+                    items, length = passages.items(run), int(passages.lengths[run])
+                    at = start + passages.offsets[run, 0]  # the rarest term's own place lies inside the document
                     for doc, place, same in zip((np.searchsorted(before, at, side="right") - 1).tolist(), start.tolist(), exact.tolist()):
-                        near_items[doc].update(passage.items)
+                        near_items[doc].update(items)
                         if same:
-                            exact_items[doc].update(passage.items)
+                            exact_items[doc].update(items)
                             first = place - int(before[doc])
-                            hits[doc].append((first, first + passage.length))
+                            hits[doc].append((first, first + length))
                 rows = sorted(near_items)
                 yield pa.RecordBatch.from_pydict(
                     {
@@ -236,9 +293,8 @@ def _search(index: DataFrame, passages: list[Passage], slop: int) -> DataFrame:
                     pa.schema([("shard", pa.int64()), ("row", pa.int32()), ("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string())), ("near_items", pa.list_(pa.string()))]),
                 )
 
-    return index.select("shard", "before", "terms", "ends", "places").mapInArrow(
-        search, "shard bigint, row int, hits array<int>, items array<string>, near_items array<string>"
-    )
+    index.select("shard", "before", "terms", "ends", "places").mapInArrow(search, MATCHES).write.mode("append").parquet(folder)
+    sent.destroy()
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:

@@ -284,3 +284,12 @@ def test_chains_of_near_texts_are_not_broken(spark):
 )
 def test_empty_tables_give_no_rows(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_blocks_of_a_benchmark_find_the_same(spark):
+    dice = random.Random(8)
+    texts = [" ".join(dice.choice("abcdefgh") for _ in range(dice.randrange(1, 40))) for _ in range(300)]
+    docs = spark.createDataFrame([(k, f"{t} {texts[-k]}") for k, t in enumerate(texts)], "doc_id bigint, text string")
+    items = spark.createDataFrame([(f"item {k // 2}", t) for k, t in enumerate(texts[:60])], "item_id string, text string")
+    whole, cut = (match_benchmark(docs, items, width=4, block_bytes=n).orderBy("doc_id").collect() for n in (1 << 20, 400))
+    assert whole == cut and all(r["items"] for r in whole[:60])
