@@ -69,7 +69,7 @@ def _usable(vector: Column) -> Column:
 
 def nearest_neighbours(
     vectors: DataFrame, queries: Column, k: int = 20, centroids: int = 64, visit: float = 0.45, sample_rows: int = 16_384,
-    block_rows: int = 16_384, id_column: str = "vec_id", vector_column: str = "embedding",
+    block_rows: int = 16_384, slice_queries: int = 16_384, id_column: str = "vec_id", vector_column: str = "embedding",
 ) -> DataFrame:
     """The ``k`` rows of largest inner product for each row that ``queries`` selects, nearest first.
 
@@ -79,7 +79,8 @@ def nearest_neighbours(
     the best cells that together hold the share ``visit`` of all different vectors;
     vectors in clear clusters need a far smaller share than evenly spread ones. Null ids, and vectors that are null,
     zero or not finite throughout, take no part; neither do those of another length
-    than most. Repeated ids are kept as they are, but for a query's own.
+    than most. Repeated ids are kept as they are, but for a query's own. A task compares one
+    block of about ``block_rows`` vectors with about ``slice_queries`` queries at most.
     """
     spark = vectors.sparkSession
     schema = "query_id bigint, rank int, vec_id bigint, score double"
@@ -104,13 +105,14 @@ def nearest_neighbours(
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(cell, pa.int32())], ["id", "v", "asks", "cell"])
 
     indexed = rows.mapInArrow(cells, "id bigint, v array<double>, asks boolean, cell int")
-    counts = indexed.groupBy("cell").agg(F.count("*").alias("n"), F.approx_count_distinct(F.xxhash64("v")).alias("kinds")).toPandas()
+    counts = indexed.groupBy("cell").agg(F.count("*").alias("n"), F.approx_count_distinct(F.xxhash64("v")).alias("kinds"), F.count_if("asks").alias("queries")).toPandas()
     sizes, copies = (np.zeros(len(halves[0]) * len(halves[1]), np.int64) for _ in range(2))
     sizes[counts["cell"]], copies[counts["cell"]] = counts["kinds"], counts["n"]
     # Neighbouring cells share a block; a cell with more rows than a block holds is spread over several.
     block_of = (np.cumsum(copies) - copies) // block_rows
     spread = np.maximum(1, -(-copies // block_rows))
     enough = max(int(np.ceil(visit * sizes.sum())), 64 * (k + 1))  # of few vectors, all are visited
+    slices = 1 + int(counts["queries"].sum()) // slice_queries
     index = spark.sparkContext.broadcast((MultiIndex(*halves, sizes), block_of, spread))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,8 +161,10 @@ def nearest_neighbours(
                     out.append(pd.DataFrame({"query_id": query, "vec_id": ids[own][best], "score": score[best]}))
         return pd.concat(out) if out else pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
 
-    entries = indexed.mapInArrow(place, "block bigint, id bigint, v array<double>, cell int").groupBy("block")
-    asked = rows.filter("asks").select("id", "v").mapInArrow(probe, "block bigint, query_id bigint, q array<double>, cells array<int>").groupBy("block")
+    entries = indexed.mapInArrow(place, "block bigint, id bigint, v array<double>, cell int")
+    entries = entries.withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(slices - 1)))).groupBy("block", "slice")
+    asked = rows.filter("asks").select("id", "v").mapInArrow(probe, "block bigint, query_id bigint, q array<double>, cells array<int>")
+    asked = asked.withColumn("slice", F.pmod(F.xxhash64("query_id"), F.lit(slices)).cast("int")).groupBy("block", "slice")
     near = entries.cogroup(asked).applyInPandas(rerank, "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return near.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
