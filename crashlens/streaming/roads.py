@@ -8,6 +8,9 @@ state; after each micro-batch the whole road table is recomputed from those
 sums and written as a new table version. Nothing is dropped for lateness:
 there is no watermark. At scale, the id state should live in the RocksDB
 state store provider.
+
+Every micro-batch commits all state and writes the whole road table, however few
+incidents it brings. So files that wait together are read together, up to a size.
 """
 
 from __future__ import annotations
@@ -49,9 +52,12 @@ def finish(sums: DataFrame) -> DataFrame:
     ).select(*ROAD_COLUMNS)
 
 
-def start_road_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str, max_files_per_trigger: int = 1,
+def start_road_stream(spark: SparkSession, data_dir: str, out: str, checkpoint: str, max_files_per_trigger: int | None = None,
                       available_now: bool = True):
-    """Start the road-risk query over the incident files of ``data_dir``."""
+    """Start the road-risk query over the incident files of ``data_dir``.
+
+    A micro-batch takes about a gigabyte of waiting files, or ``max_files_per_trigger`` files.
+    """
     stream = read_table_stream(spark, data_dir, "accidents", RAW_SCHEMA, max_files_per_trigger)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

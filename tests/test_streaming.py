@@ -39,3 +39,14 @@ def test_road_stream_restart_equals_batch(spark, data_root):
     start_road_stream(spark, data_dir, out, ckpt).awaitTermination()
     batch = aggregate_roads(road_incidents(src))
     assert _rows(current_roads(spark, out)) == _rows(batch)
+
+
+def test_waiting_files_are_read_together(spark, tmp_path):
+    known = {"ID": F.concat(F.lit("A-"), F.col("id") % 35), "Street": F.concat(F.lit("Road "), F.col("id") % 5), "State": F.lit("CA"),
+             "Severity": F.col("id") % 5 % 4 + 1, "Start_Lat": F.lit(40.5), "Start_Lng": F.lit(-100.5)}
+    src = spark.range(40).select(*[known.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in RAW_SCHEMA.fields])
+    src.repartition(4).write.parquet(str(tmp_path / "in" / "accidents.parquet"))
+    out = tmp_path / "out"
+    start_road_stream(spark, str(tmp_path / "in"), str(out), str(tmp_path / "ckpt")).awaitTermination()
+    assert len(os.listdir(out)) == 1
+    assert _rows(current_roads(spark, str(out))) == _rows(aggregate_roads(road_incidents(src)))
