@@ -3,7 +3,9 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
+from crashlens.operators.core import one_per_seldom_repeated_key
 from crashlens.operators.sampling import stratified_sample, stratified_split
 from crashlens.plans.dashboard import PCA_FIELDS, pca_variance
 from crashlens.plans.modeling import boosting_candidates
@@ -62,3 +64,10 @@ def test_component_shares(spark):
     shares = [r.Explained_Variance_Ratio for r in pca_variance(same).collect()]
     assert abs(shares[0] - 1) < 1e-9 and max(shares[1:]) < 1e-9
     assert [r.Explained_Variance_Ratio for r in pca_variance(same.limit(0)).collect()] == [None] * 3
+
+
+@pytest.mark.parametrize("most", [0, 100])
+def test_one_row_per_key_with_few_copies(spark, most):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1), (None, 3), ("c", 4), (None, 3)], "ID string, n int")
+    found = one_per_seldom_repeated_key(rows, most=most).collect()
+    assert sorted((r.ID or "", r.n) for r in found) == [("", 3), ("a", 1), ("b", 2), ("c", 4)]
