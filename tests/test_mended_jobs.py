@@ -71,3 +71,10 @@ def test_one_row_per_key_with_few_copies(spark, most):
     rows = spark.createDataFrame([("a", 1), ("b", 2), ("a", 1), (None, 3), ("c", 4), (None, 3)], "ID string, n int")
     found = one_per_seldom_repeated_key(rows, most=most).collect()
     assert sorted((r.ID or "", r.n) for r in found) == [("", 3), ("a", 1), ("b", 2), ("c", 4)]
+
+
+def test_rows_without_copies_are_not_exchanged(spark):
+    """Incidents without copies stay in their task: their wide rows need no exchange."""
+    few = spark.range(300).select(F.concat(F.lit("A-"), F.col("id") % 290).alias("ID"), F.lit("x" * 50).alias("Description"))
+    plan = one_per_seldom_repeated_key(few)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" in plan and "LeftSemi" in plan and plan.count("Aggregate") == 1
