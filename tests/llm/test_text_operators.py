@@ -62,6 +62,12 @@ def test_ids_equal_the_library(odd_texts, name):
         assert encode.encode(text).tolist() == encode.library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_plain_words_are_remembered_once():
+    encode = TextEncoder(read_file(vocabulary("word_bpe_49k.json")))
+    encode.encode("a plain word, remembered")
+    assert set(encode.after_space) == {"plain", "word,", "remembered"} and set(encode.words) == {"a", "word"}
+
+
 def test_counts_equal_the_library_for_any_chunks(odd_texts):
     definition = read_file(vocabulary("word_bpe_49k.json"))
     counter, library = TokenCounter(definition), TextEncoder(definition).library
