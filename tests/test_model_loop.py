@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crashlens.operators.boosting import Growth, bin_edges, fit_boosted_trees
 from crashlens.operators.encoding import encode_columns, label_lookup
+from crashlens.plans.modeling import training_parts
 from crashlens.plans.prepare import apply_fill, ingest, pre_fill, time_features
 from crashlens.plans.registry import RUN_SCHEMA, Ledger, log_run, standings
 from crashlens.plans.scoring import score_incidents
@@ -38,6 +39,10 @@ def test_a_promoted_run_takes_the_next_version_and_the_alias(spark, ledger):
     assert aliases == {(MODEL, 3): None, (MODEL, 4): None, (MODEL, 5): "production", ("other", 9): "production"}
 
 
+def test_long_tables_are_trained_on_in_few_parts():
+    assert [training_parts(n, 12) for n in (0, 70_000, 700_000, 7_000_000, 43_000_000)] == [1, 3, 12, 24, 96]
+
+
 def test_no_version_is_given_twice(ledger):
     with ThreadPoolExecutor(6) as pool:
         assert sorted(pool.map(lambda k: ledger.register(MODEL, str(k)), range(6))) == [4, 5, 6, 7, 8, 9]
